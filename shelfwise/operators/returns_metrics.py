@@ -79,15 +79,19 @@ def return_date_anomaly_pairs(cleaned_sales: DataFrame, returns: DataFrame) -> D
     pairs = rets.join(sales, rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
         F.col("return_date") < F.col("sale_date")
     )
-    copies = F.col("_sales") * F.col("_id_sales") * F.col("_returns")
-    return pairs.select(
+    # The joined rows are few (distinct id, date and return combinations), but a hot id
+    # expands them into many pairs: spread them over tasks before expanding, and expand
+    # one factor at a time so no single array grows with the product.
+    spread = pairs.repartition("sale_id", "return_id", "sale_date", "return_date")
+    for factor in ("_sales", "_id_sales", "_returns"):
+        spread = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(factor).cast("int"))))
+    return spread.select(
         "sale_id",
         "return_id",
         "sale_date",
         "return_date",
         F.datediff("sale_date", "return_date").alias("days_early"),
-        F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    )
 
 
 def return_date_anomaly_count(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
