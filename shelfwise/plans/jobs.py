@@ -9,9 +9,14 @@ them under the session's checkpoint folder (see :mod:`shelfwise.runtime`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, inventory, returns_metrics, sales_metrics
-from shelfwise.sources.tables import RETURNS, SALES, STOCK, read_table
+from shelfwise.functions.columns import two_decimals_text
+from shelfwise.operators import approx, cleaning, inventory, merging, quality, returns_metrics, sales_metrics
+from shelfwise.plans import batches, report
+from shelfwise.runtime import job_folder
+from shelfwise.sources import uploads
+from shelfwise.sources.tables import RETURNS, SALES, STOCK, STORES, UPLOADS, read_table
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +207,163 @@ def latest_stock_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsold_stocked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.unsold_stocked_pairs(_sales(spark, data_dir), _stock(spark, data_dir))
 
+
+
+# Raw upload files
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, UPLOADS)
+
+
+def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.load_files(_lines(spark, data_dir), uploads.SALES_KIND)
+
+
+def load_returns_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.load_files(_lines(spark, data_dir), uploads.RETURNS_KIND)
+
+
+def load_inventory_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.load_files(_lines(spark, data_dir), uploads.STOCK_KIND)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.quarantine(_lines(spark, data_dir))
+
+
+def batch_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.manifest(_lines(spark, data_dir))
+
+
+def load_dated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "load_dated_batch", data_dir)
+    return batches.load_dated_batch(spark, _lines(spark, data_dir), folder)
+
+
+# Data quality
+
+
+def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_returns(read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS))
+
+
+def reused_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reused_sale_ids(read_table(spark, data_dir, SALES))
+
+
+def unknown_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_store_rows(read_table(spark, data_dir, SALES), read_table(spark, data_dir, STORES))
+
+
+def product_mismatch_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.product_mismatch_returns(read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS))
+
+
+def sales_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_after_closure(read_table(spark, data_dir, SALES), read_table(spark, data_dir, STORES))
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_summary(
+        read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS), read_table(spark, data_dir, STOCK)
+    )
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(
+        read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS), read_table(spark, data_dir, STOCK)
+    )
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_profile({name: read_table(spark, data_dir, name) for name in (SALES, RETURNS, STOCK)})
+
+
+def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    cleaned = _sales(spark, data_dir)
+    tables = report.report_tables(cleaned, _capped(spark, data_dir), _stock(spark, data_dir))
+    return quality.column_width_profile(tables)
+
+
+# Approximate summaries and sampling
+
+
+def approx_distinct_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_products_by_store(_sales(spark, data_dir))
+
+
+def approx_daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_products(_sales(spark, data_dir))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unit_price_quantiles(_sales(spark, data_dir))
+
+
+def approx_revenue_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_revenue_cut_points(sales_metrics.revenue_by_product(_sales(spark, data_dir)))
+
+
+def heavy_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_returned_products(_capped(spark, data_dir))
+
+
+def sample_returns_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_rows(_capped(spark, data_dir), rate=0.01, seed=17)
+
+
+# Batch merges and incremental tables
+
+
+def merge_sale_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "merge_sale_batches", data_dir)
+    return batches.merge_batches(
+        spark, read_table(spark, data_dir, SALES), folder, merging.sale_batch_state, merging.current_sales
+    )
+
+
+def merge_return_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "merge_return_batches", data_dir)
+    return batches.merge_batches(
+        spark, read_table(spark, data_dir, RETURNS), folder, merging.return_batch_state, merging.current_returns
+    )
+
+
+def merge_stock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "merge_stock_corrections", data_dir)
+    return batches.merge_batches(
+        spark, read_table(spark, data_dir, STOCK), folder, merging.stock_batch_state, merging.current_stock
+    )
+
+
+def incremental_daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "incremental_daily_net_sales", data_dir)
+    return batches.add_sale_batches(spark, read_table(spark, data_dir, SALES), folder)
+
+
+# Whole jobs
+
+
+def preprocess_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "preprocess_all", data_dir)
+    landed = [read_table(spark, data_dir, t) for t in (SALES, RETURNS, STOCK)]
+    return report.cleaned_summary(report.write_cleaned(spark, *landed, folder))
+
+
+def retail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "retail_report", data_dir)
+    landed = [read_table(spark, data_dir, t) for t in (SALES, RETURNS, STOCK)]
+    return report.run_report(spark, *landed, folder)
+
+
+def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "ingest_and_report", data_dir)
+    lines = _lines(spark, data_dir)
+    typed = [uploads.load_files(lines, k) for k in (uploads.SALES_KIND, uploads.RETURNS_KIND, uploads.STOCK_KIND)]
+    return report.run_report(spark, *typed, folder, extra={"quarantine": uploads.quarantine(lines)})
+
+
+def format_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = sales_metrics.daily_net_sales(_sales(spark, data_dir))
+    return daily.select("store_id", "sale_date", two_decimals_text(F.col("daily_net_sales")).alias("daily_net_sales_text"))
