@@ -322,3 +322,132 @@ FROM interpolated WHERE stock_on_hand = 0 GROUP BY store_id, product_id
 """
 
 PREVIEW_ROWS = _CTE + "SELECT * FROM interpolated ORDER BY store_id, product_id, date LIMIT 10"
+
+ORPHAN_RETURNS = """
+SELECT return_id, sale_id, product_id, return_date, first_batch_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY batch_date DESC) AS rn,
+           min(batch_date) OVER (PARTITION BY return_id) AS first_batch_date
+    FROM return_records) r
+WHERE rn = 1 AND (sale_id IS NULL OR sale_id NOT IN (SELECT sale_id FROM sale_records WHERE sale_id IS NOT NULL))
+"""
+
+REUSED_SALE_IDS = """
+SELECT sale_id, count(*) AS variants, sum(n) AS rows FROM (
+    SELECT sale_id, store_id, product_id, sale_date, quantity, unit_price, discount, promo_code, cashier_note,
+           count(*) AS n
+    FROM sale_records WHERE sale_id IS NOT NULL GROUP BY ALL)
+GROUP BY sale_id HAVING count(*) >= 2
+"""
+
+UNKNOWN_STORE_ROWS = """
+SELECT s.store_id, s.rows, k.store_id AS normalized_match
+FROM (SELECT store_id, count(*) AS rows FROM sale_records GROUP BY store_id) s
+LEFT JOIN stores k ON upper(regexp_replace(s.store_id, '^\\s+|\\s+$', '', 'g')) = k.store_id
+WHERE s.store_id IS NULL OR s.store_id NOT IN (SELECT store_id FROM stores)
+"""
+
+PRODUCT_MISMATCH_RETURNS = """
+WITH latest AS (
+    SELECT return_id, sale_id, product_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY batch_date DESC) AS rn FROM return_records)
+    WHERE rn = 1 AND sale_id IS NOT NULL
+)
+SELECT l.return_id, l.sale_id, l.product_id, count(DISTINCT s.product_id) AS sale_products
+FROM latest l JOIN sale_records s ON s.sale_id = l.sale_id
+GROUP BY l.return_id, l.sale_id, l.product_id
+HAVING count(*) FILTER (WHERE s.product_id = l.product_id) = 0
+"""
+
+SALES_AFTER_CLOSURE = """
+SELECT k.store_id, k.closed_on, count(*) AS lines, max(s.sale_date) AS last_sale_date
+FROM sale_records s JOIN stores k ON s.store_id = k.store_id
+WHERE k.closed_on IS NOT NULL AND s.sale_date > k.closed_on
+GROUP BY k.store_id, k.closed_on
+"""
+
+
+def _quality(table: str, invalid: str, missing_key: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, batch_date, sum(n) AS rows,
+           sum(CASE WHEN {invalid} THEN n ELSE 0 END) AS invalid_rows,
+           sum(CASE WHEN {missing_key} THEN n ELSE 0 END) AS missing_key_rows,
+           sum(n - 1) AS repeat_rows
+    FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY batch_date
+    """
+
+
+DATA_QUALITY_SUMMARY = " UNION ALL ".join([
+    _quality(
+        "sale_records",
+        "quantity IS NULL OR isnan(quantity) OR quantity <= 0 OR unit_price IS NULL OR isnan(unit_price)"
+        " OR unit_price <= 0",
+        "store_id IS NULL OR product_id IS NULL",
+    ),
+    _quality(
+        "return_records",
+        "return_quantity IS NULL OR isnan(return_quantity) OR return_quantity <= 0",
+        "sale_id IS NULL",
+    ),
+    _quality("stock_snapshots", "stock_on_hand IS NULL OR isnan(stock_on_hand) OR stock_on_hand < 0", "false"),
+])
+
+LATE_ARRIVAL_PROFILE = """
+SELECT table_name, lag_days, count(*) AS rows FROM (
+    SELECT 'sale_records' AS table_name, (batch_date - sale_date)::INT AS lag_days FROM sale_records
+    UNION ALL SELECT 'return_records', (batch_date - return_date)::INT FROM return_records
+    UNION ALL SELECT 'stock_snapshots', (batch_date - date)::INT FROM stock_snapshots)
+GROUP BY ALL
+"""
+
+MERGE_SALE_BATCHES = """
+SELECT sale_id, store_id, product_id, sale_date, quantity, unit_price, discount, promo_code, cashier_note,
+       min(batch_date) AS batch_date, count(*) AS copies
+FROM sale_records GROUP BY ALL
+"""
+
+MERGE_RETURN_BATCHES = """
+SELECT return_id, sale_id, product_id, return_date, return_quantity, refund_amount, reason, batch_date,
+       first_batch_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY batch_date DESC) AS rn,
+           min(batch_date) OVER (PARTITION BY return_id) AS first_batch_date
+    FROM return_records) WHERE rn = 1
+"""
+
+MERGE_STOCK_CORRECTIONS = """
+SELECT store_id, product_id, date, stock_on_hand, batch_date, versions, corrected FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id, product_id, date ORDER BY batch_date DESC) AS rn,
+           count(DISTINCT batch_date) OVER (PARTITION BY store_id, product_id, date) AS versions,
+           (count(DISTINCT stock_on_hand) OVER (PARTITION BY store_id, product_id, date)
+            + max(CASE WHEN stock_on_hand IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY store_id, product_id, date)) > 1
+             AS corrected
+    FROM stock_snapshots) WHERE rn = 1
+"""
+
+INCREMENTAL_DAILY_NET_SALES = DAILY_NET_SALES
+
+PREPROCESS_ALL = _CTE + """
+SELECT 'sales' AS table_name, count(*) AS rows, sum(quantity) AS quantity_sum FROM clean
+UNION ALL SELECT 'returns', count(*), sum(return_quantity) FROM capped
+UNION ALL SELECT 'inventory', count(*), sum(stock_on_hand) FROM stock
+"""
+
+BATCH_FILE_MANIFEST = """
+WITH files AS (
+    SELECT file_name,
+           regexp_extract(file_name, '(\\d{8})(sales|returns|inventory)\\.csv$', 2) AS kind,
+           strptime(regexp_extract(file_name, '(\\d{8})(sales|returns|inventory)\\.csv$', 1), '%Y%m%d')::DATE
+             AS batch_date,
+           regexp_replace(line, '^﻿', '') AS header,
+           starts_with(line, '﻿') AS has_bom
+    FROM batch_files WHERE line_no = 1
+)
+SELECT f.file_name, f.kind, f.batch_date, f.header, f.has_bom,
+       len(list_filter(string_split(f.header, ','), lambda x: NOT list_contains(
+           CASE f.kind WHEN 'sales' THEN ['sale_id', 'store_id', 'product_id', 'sale_date', 'quantity', 'unit_price',
+                                          'discount']
+                       WHEN 'returns' THEN ['sale_id', 'product_id', 'return_date', 'return_quantity', 'refund_amount']
+                       ELSE ['store_id', 'product_id', 'date', 'stock_on_hand'] END, trim(x)))) > 0 AS has_extra_column,
+       (SELECT count(*) FROM batch_files b WHERE b.file_name = f.file_name AND b.line_no > 1 AND b.line <> '')
+         AS data_lines
+FROM files f
+"""

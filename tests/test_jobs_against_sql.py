@@ -49,6 +49,19 @@ CASES = {
     "daily_stock_grid": ref.DAILY_STOCK_GRID,
     "stockout_days": ref.STOCKOUT_DAYS,
     "preview_rows": ref.PREVIEW_ROWS,
+    "orphan_returns": ref.ORPHAN_RETURNS,
+    "reused_sale_ids": ref.REUSED_SALE_IDS,
+    "unknown_store_rows": ref.UNKNOWN_STORE_ROWS,
+    "product_mismatch_returns": ref.PRODUCT_MISMATCH_RETURNS,
+    "sales_after_closure": ref.SALES_AFTER_CLOSURE,
+    "data_quality_summary": ref.DATA_QUALITY_SUMMARY,
+    "late_arrival_profile": ref.LATE_ARRIVAL_PROFILE,
+    "merge_sale_batches": ref.MERGE_SALE_BATCHES,
+    "merge_return_batches": ref.MERGE_RETURN_BATCHES,
+    "merge_stock_corrections": ref.MERGE_STOCK_CORRECTIONS,
+    "incremental_daily_net_sales": ref.INCREMENTAL_DAILY_NET_SALES,
+    "preprocess_all": ref.PREPROCESS_ALL,
+    "batch_file_manifest": ref.BATCH_FILE_MANIFEST,
 }
 
 
