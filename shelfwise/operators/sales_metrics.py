@@ -185,3 +185,26 @@ def top_by_window(df: DataFrame, partition: str, order: list, n: int) -> DataFra
     """
     w = Window.partitionBy(partition).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def late_sales_by_batch(cleaned_sales: DataFrame, allowance_days: int = 3, seen=None) -> DataFrame:
+    """Daily net sales per store with rows later than a watermark counted aside.
+
+    Upload batches are taken in ``batch_date`` order. Before a batch, the watermark is
+    the latest sale date of all earlier batches (and ``seen``, the latest date of data
+    already processed) minus ``allowance_days``; a row of the batch dated before it is
+    late: it adds to ``late_rows`` instead of ``on_time_net_sales``. The per-batch table
+    of watermarks has one row per upload date, so it is broadcast.
+    """
+    per_batch = cleaned_sales.groupBy("batch_date").agg(F.max("sale_date").alias("_batch_max"))
+    earlier = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.max("_batch_max").over(earlier)
+    if seen is not None:
+        prior = F.greatest(prior, F.lit(seen))
+    marks = per_batch.select("batch_date", F.date_sub(prior, allowance_days).alias("_watermark"))
+    tagged = cleaned_sales.where(not_null_keys("store_id")).join(F.broadcast(marks), "batch_date", "left")
+    late = F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
+    return tagged.groupBy("store_id", "sale_date").agg(
+        F.coalesce(F.sum(F.when(~late, F.col("net_sales"))), F.lit(0.0)).alias("on_time_net_sales"),
+        F.count_if(late).alias("late_rows"),
+    )
