@@ -451,3 +451,13 @@ SELECT f.file_name, f.kind, f.batch_date, f.header, f.has_bom,
          AS data_lines
 FROM files f
 """
+
+PRICE_ELASTICITY_BY_PRODUCT = _CTE + """
+SELECT product_id, regr_slope(ln(u), ln(p)) AS elasticity, regr_intercept(ln(u), ln(p)) AS intercept,
+       count(*)::INT AS days
+FROM (SELECT product_id, sale_date, sum(quantity) AS u, sum(net_sales) / sum(quantity) AS p
+      FROM clean WHERE product_id IS NOT NULL GROUP BY ALL)
+WHERE p > 0
+GROUP BY product_id
+HAVING count(*) >= 10 AND var_pop(ln(p)) > 0
+"""

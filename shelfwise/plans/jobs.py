@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import two_decimals_text
-from shelfwise.operators import approx, cleaning, inventory, merging, quality, returns_metrics, sales_metrics
+from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, returns_metrics, sales_metrics
 from shelfwise.plans import batches, report
 from shelfwise.runtime import job_folder
 from shelfwise.sources import uploads
@@ -367,3 +367,28 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = sales_metrics.daily_net_sales(_sales(spark, data_dir))
     return daily.select("store_id", "sale_date", two_decimals_text(F.col("daily_net_sales")).alias("daily_net_sales_text"))
+
+
+# Models
+
+
+def price_elasticity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.price_elasticity_by_product(_sales(spark, data_dir))
+
+
+def product_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = modeling.product_features(_sales(spark, data_dir), _capped(spark, data_dir))
+    return modeling.kmeans_segments(features, k=4, max_rounds=50)
+
+
+def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = modeling.return_propensity(_sales(spark, data_dir), _imputed(spark, data_dir))
+    return scored.drop("label")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.demand_forecast(_sales(spark, data_dir))
+
+
+def stock_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.stock_count_anomalies(_sales(spark, data_dir), _stock(spark, data_dir))
