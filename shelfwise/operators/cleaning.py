@@ -85,15 +85,27 @@ def global_avg_price(cleaned_sales: DataFrame) -> DataFrame:
     )
 
 
+def _sales_by_id(cleaned_sales: DataFrame) -> DataFrame:
+    """The sale columns that returns link to. Both joins against returns use exactly this
+    projection, so Spark can shuffle the sales by id once and reuse the exchange."""
+    return cleaned_sales.select("sale_id", "sale_date", "quantity", "unit_price")
+
+
 def refunds_with_source(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Valid returns with the refund filled in and a ``refund_source`` column.
 
-    Three lookups feed the imputation: the per-id price (a left join that never
-    multiplies rows, since the lookup has one row per id), the per-day product mean (a
-    left join on two keys) and the overall mean (a one-row table, broadcast).
+    Three lookups feed the imputation. The per-id price is computed only for sale ids
+    of returns whose refund is missing (a semi-join first, so the aggregation sees a
+    small share of the sales); joined back it never multiplies rows, having one row per
+    id. The per-day product mean is a left join on two keys, and the overall mean is a
+    one-row table, broadcast.
     """
     kept = valid_returns(returns)
-    prices = first_price_per_sale(cleaned_sales).select(
+    supplied = measure("refund_amount")
+    wanted = kept.where(supplied.isNull()).select(F.col("sale_id").alias("_wanted_id")).distinct()
+    sales = _sales_by_id(cleaned_sales)
+    linked = sales.join(wanted, sales["sale_id"].eqNullSafe(wanted["_wanted_id"]), "left_semi")
+    prices = first_price_per_sale(linked).select(
         F.col("sale_id").alias("_lookup_sale_id"), F.col("unit_price").alias("_sale_price")
     )
     daily = daily_avg_price(cleaned_sales).select(
@@ -106,13 +118,12 @@ def refunds_with_source(cleaned_sales: DataFrame, returns: DataFrame) -> DataFra
     joined = (
         kept.join(prices, kept["sale_id"].eqNullSafe(prices["_lookup_sale_id"]), "left")
         .join(
-            daily,
+            daily.hint("merge"),
             (F.col("return_date") == F.col("_day")) & (F.col("product_id") == F.col("_day_product")),
             "left",
         )
         .crossJoin(F.broadcast(overall))
     )
-    supplied = measure("refund_amount")
     price = F.coalesce(F.col("_sale_price"), F.col("_day_price"), F.col("_all_price"))
     refund = F.coalesce(supplied, F.col("return_quantity") * price)
     source = (
@@ -139,13 +150,15 @@ def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFra
     sale's and the refund and value become that quantity times the sale's undiscounted
     price. The output has exactly the input's columns.
     """
-    sales_side = cleaned_sales.select(
-        F.col("sale_id").alias("_cap_sale_id"),
-        F.col("quantity").alias("_sold_qty"),
-        F.col("unit_price").alias("_sold_price"),
-    )
+    sales = _sales_by_id(cleaned_sales)
     joined = imputed_returns.join(
-        sales_side, imputed_returns["sale_id"].eqNullSafe(sales_side["_cap_sale_id"]), "left"
+        sales.hint("merge").select(
+            F.col("sale_id").alias("_cap_sale_id"),
+            F.col("quantity").alias("_sold_qty"),
+            F.col("unit_price").alias("_sold_price"),
+        ),
+        imputed_returns["sale_id"].eqNullSafe(F.col("_cap_sale_id")),
+        "left",
     )
     exceeds = F.col("_sold_qty").isNotNull() & (F.col("return_quantity") > F.col("_sold_qty"))
     capped_refund = F.col("_sold_qty") * F.col("_sold_price")
@@ -162,7 +175,9 @@ def excess_return_lines(cleaned_sales: DataFrame, imputed_returns: DataFrame) ->
     sales_side = cleaned_sales.select(
         F.col("sale_id").alias("_x_sale_id"), F.col("quantity").alias("sold_quantity"), F.col("unit_price").alias("_p")
     )
-    joined = imputed_returns.join(sales_side, imputed_returns["sale_id"].eqNullSafe(sales_side["_x_sale_id"]), "inner")
+    joined = imputed_returns.join(
+        sales_side.hint("merge"), imputed_returns["sale_id"].eqNullSafe(sales_side["_x_sale_id"]), "inner"
+    )
     return joined.where(F.col("return_quantity") > F.col("sold_quantity")).select(
         "return_id",
         "sale_id",

@@ -148,7 +148,7 @@ def return_propensity(
 
     returned = imputed_returns.where(not_null_keys("sale_id")).select(F.col("sale_id").alias("_rid")).distinct()
     lines = cleaned_sales.where(not_null_keys("sale_id"))
-    labeled = lines.join(returned, lines["sale_id"] == returned["_rid"], "left").select(
+    labeled = lines.join(returned.hint("merge"), lines["sale_id"] == returned["_rid"], "left").select(
         "sale_id", "store_id", "product_id", "sale_date", "quantity", "unit_price", "discount",
         F.col("_rid").isNotNull().cast("double").alias("label"),
         (F.col("sale_date") < F.lit(train_before)).alias("_train"),

@@ -36,7 +36,7 @@ def orphan_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Returns whose sale id is missing or matches no sale line at all."""
     ids = sales.where(not_null_keys("sale_id")).select("sale_id")
     latest = _latest_return_rows(returns)
-    return latest.join(ids, "sale_id", "left_anti").select(
+    return latest.join(ids.hint("merge"), "sale_id", "left_anti").select(
         "return_id", "sale_id", "product_id", "return_date", "first_batch_date"
     )
 
@@ -80,7 +80,7 @@ def product_mismatch_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     sale_products = sales.where(not_null_keys("sale_id")).select(
         F.col("sale_id").alias("_sid"), F.col("product_id").alias("_sale_product")
     ).distinct()
-    joined = latest.join(sale_products, latest["sale_id"] == sale_products["_sid"], "inner")
+    joined = latest.join(sale_products.hint("merge"), latest["sale_id"] == sale_products["_sid"], "inner")
     per_return = joined.groupBy("return_id", "sale_id", "product_id").agg(
         F.max((F.col("_sale_product") == F.col("product_id")).cast("int")).alias("_same"),
         F.count_distinct("_sale_product").alias("sale_products"),

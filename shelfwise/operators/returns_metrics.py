@@ -76,7 +76,7 @@ def return_date_anomaly_pairs(cleaned_sales: DataFrame, returns: DataFrame) -> D
     """
     sales = _sales_by_id_date(cleaned_sales)
     rets = returns.groupBy("sale_id", "return_id", "return_date").agg(F.count(F.lit(1)).alias("_returns"))
-    pairs = rets.join(sales, rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
+    pairs = rets.join(sales.hint("merge"), rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
         F.col("return_date") < F.col("sale_date")
     )
     # The joined rows are few (distinct id, date and return combinations), but a hot id
@@ -98,7 +98,7 @@ def return_date_anomaly_count(cleaned_sales: DataFrame, returns: DataFrame) -> D
     """One row: the number of pairs counted by :func:`return_date_anomaly_pairs`."""
     sales = _sales_by_id_date(cleaned_sales)
     rets = returns.groupBy("sale_id", "return_date").agg(F.count(F.lit(1)).alias("_returns"))
-    pairs = rets.join(sales, rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
+    pairs = rets.join(sales.hint("merge"), rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
         F.col("return_date") < F.col("sale_date")
     )
     total = F.sum(F.col("_sales") * F.col("_id_sales") * F.col("_returns"))
@@ -129,7 +129,7 @@ def return_rate_by_store(cleaned_sales: DataFrame, imputed_returns: DataFrame) -
     )
     returned = (
         imputed_returns.where(not_null_keys("sale_id"))
-        .join(linked, F.col("sale_id") == F.col("_link_id"), "inner")
+        .join(linked.hint("merge"), F.col("sale_id") == F.col("_link_id"), "inner")
         .groupBy(F.col("_store").alias("store_id"))
         .agg(F.sum(F.least(F.col("return_quantity"), F.col("_qty"))).alias("units_returned"))
     )
