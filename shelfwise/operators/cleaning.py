@@ -142,6 +142,45 @@ def impute_refunds(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
     return filled.withColumn("return_value", F.col("refund_amount"))
 
 
+def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int | None = None) -> DataFrame:
+    """Join return rows to every sale row with the same ``sale_id``, NULL matching NULL.
+
+    ``sales`` carries ``_link_id`` (its sale id) and the sale columns to attach; ``how`` is
+    'left' (returns without a match kept once, sale columns NULL) or 'inner'.
+
+    Ids other than NULL join by a sort-merge join. NULL ids are the hot key: every NULL
+    return pairs with every NULL sale, so that product is produced by a separate join on
+    a salt: each NULL return is copied into ``buckets`` buckets and each NULL sale lands
+    in one bucket by a hash of its content, so the pairs are spread over ``buckets``
+    tasks and each pair still appears exactly once. Unmatched NULL returns are kept (for
+    'left') only when there is no NULL sale at all, decided by a one-row count.
+    """
+    spark = returns.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    attached = [c for c in sales.columns if c != "_link_id"]
+    keyed = returns.where(F.col("sale_id").isNotNull()).join(
+        sales.where(F.col("_link_id").isNotNull()).hint("merge"), F.col("sale_id") == F.col("_link_id"), how
+    )
+    null_returns = returns.where(F.col("sale_id").isNull())
+    null_sales = sales.where(F.col("_link_id").isNull())
+    salted_returns = null_returns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    salted_sales = null_sales.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in attached]), F.lit(n)))
+    paired = salted_returns.join(salted_sales, "_salt", "inner").drop("_salt")
+    parts = [keyed.drop("_link_id"), paired.drop("_link_id")]
+    if how == "left":
+        any_null_sale = null_sales.agg(F.count(F.lit(1)).alias("_null_sales"))
+        alone = (
+            null_returns.crossJoin(F.broadcast(any_null_sale))
+            .where(F.col("_null_sales") == 0)
+            .select(*returns.columns, *[F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in attached])
+        )
+        parts.append(alone)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
     """Cap each return at the quantity of every cleaned sale line carrying its id.
 
@@ -150,16 +189,12 @@ def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFra
     sale's and the refund and value become that quantity times the sale's undiscounted
     price. The output has exactly the input's columns.
     """
-    sales = _sales_by_id(cleaned_sales)
-    joined = imputed_returns.join(
-        sales.hint("merge").select(
-            F.col("sale_id").alias("_cap_sale_id"),
-            F.col("quantity").alias("_sold_qty"),
-            F.col("unit_price").alias("_sold_price"),
-        ),
-        imputed_returns["sale_id"].eqNullSafe(F.col("_cap_sale_id")),
-        "left",
+    sales = _sales_by_id(cleaned_sales).select(
+        F.col("sale_id").alias("_link_id"),
+        F.col("quantity").alias("_sold_qty"),
+        F.col("unit_price").alias("_sold_price"),
     )
+    joined = link_to_sales(imputed_returns, sales, "left")
     exceeds = F.col("_sold_qty").isNotNull() & (F.col("return_quantity") > F.col("_sold_qty"))
     capped_refund = F.col("_sold_qty") * F.col("_sold_price")
     replaced = {
@@ -172,12 +207,10 @@ def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFra
 
 def excess_return_lines(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
     """Return and sale pairs where the return asked for more than the sale sold."""
-    sales_side = cleaned_sales.select(
-        F.col("sale_id").alias("_x_sale_id"), F.col("quantity").alias("sold_quantity"), F.col("unit_price").alias("_p")
-    )
-    joined = imputed_returns.join(
-        sales_side.hint("merge"), imputed_returns["sale_id"].eqNullSafe(sales_side["_x_sale_id"]), "inner"
+    sales = _sales_by_id(cleaned_sales).select(
+        F.col("sale_id").alias("_link_id"), F.col("quantity").alias("sold_quantity"), F.col("unit_price").alias("_p")
     )
+    joined = link_to_sales(imputed_returns, sales, "inner")
     return joined.where(F.col("return_quantity") > F.col("sold_quantity")).select(
         "return_id",
         "sale_id",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import not_null_keys
+from shelfwise.operators.ranking import running_totals
 from shelfwise.operators.returns_metrics import product_return_rates
 from shelfwise.operators.sales_metrics import revenue_by_product
 
@@ -188,14 +189,16 @@ def return_propensity(
 
 
 def auc(scored: DataFrame, score: str = "p_return", label: str = "label") -> float:
-    """Area under the ROC curve, from rank sums (ties share their mean rank)."""
-    ranked = scored.select(score, label).groupBy(score).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos")
-    )
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_rank = ranked.withColumn("_before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    stats = with_rank.agg(
-        F.sum(F.col("pos") * (F.col("_before") + (F.col("n") + 1) / 2)).alias("rank_sum"),
+    """Area under the ROC curve, from rank sums (ties share their mean rank).
+
+    Lines are first counted per distinct score; the running line count in score order
+    comes from range-partitioned running totals, not a single-task window.
+    """
+    per_score = scored.groupBy(score).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
+    ranked = running_totals(per_score, "n", [F.col(score).asc()])
+    before = F.col("running_total") - F.col("n")
+    stats = ranked.agg(
+        F.sum(F.col("pos") * (before + (F.col("n") + 1) / 2)).alias("rank_sum"),
         F.sum("pos").alias("p"),
         F.sum("n").alias("total"),
     ).first()

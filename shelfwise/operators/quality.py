@@ -34,7 +34,7 @@ def _latest_return_rows(returns: DataFrame) -> DataFrame:
 
 def orphan_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Returns whose sale id is missing or matches no sale line at all."""
-    ids = sales.where(not_null_keys("sale_id")).select("sale_id")
+    ids = sales.where(not_null_keys("sale_id")).select("sale_id").distinct()
     latest = _latest_return_rows(returns)
     return latest.join(ids.hint("merge"), "sale_id", "left_anti").select(
         "return_id", "sale_id", "product_id", "return_date", "first_batch_date"
@@ -44,12 +44,12 @@ def orphan_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
 def reused_sale_ids(sales: DataFrame) -> DataFrame:
     """Sale ids carried by lines that differ in content (batch date aside).
 
-    Rows are hash-partitioned by id once; counting variants per id and rows per id
-    then needs no further shuffle.
+    Identical lines collapse map-side first, then variants are counted per id; both
+    steps aggregate partially before their shuffle, so a heavily reused id never sends
+    all its lines to one task.
     """
     variants = (
         sales.where(not_null_keys("sale_id"))
-        .repartition("sale_id")
         .groupBy(*SALE_VALUE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
