@@ -18,6 +18,15 @@ from shelfwise.functions.columns import month_start
 from shelfwise.operators.sales_metrics import store_product_units, top_by_window
 
 PAIR = ["store_id", "product_id"]
+_DAY_SPAN = 1 << 21
+
+
+def _date_then_batch(date: str = "date", batch: str = "batch_date") -> Column:
+    """One long ordering rows by date, then batch date, so "latest count" is a plain
+    ``max_by`` (a hash aggregate) rather than a maximum over a struct (a sort aggregate)."""
+    return F.unix_date(F.col(date)).cast("long") * _DAY_SPAN + (F.unix_date(F.col(batch)) + _DAY_SPAN // 2)
+
+
 YEAR_START = dt.date(2022, 1, 1)
 YEAR_END = dt.date(2022, 12, 31)
 DAYS_PER_YEAR = 365
@@ -25,11 +34,9 @@ DAYS_PER_YEAR = 365
 
 def month_end_stock(cleaned_stock: DataFrame) -> DataFrame:
     """The last count of each calendar month per pair (latest date, then latest batch)."""
-    last = F.max(F.struct("date", "batch_date", "stock_on_hand"))
-    return (
-        cleaned_stock.groupBy(*PAIR, month_start(F.col("date")).alias("month"))
-        .agg(last.alias("_last"))
-        .select(*PAIR, "month", F.col("_last.date").alias("last_count_date"), F.col("_last.stock_on_hand").alias("stock_on_hand"))
+    order = _date_then_batch()
+    return cleaned_stock.groupBy(*PAIR, month_start(F.col("date")).alias("month")).agg(
+        F.max("date").alias("last_count_date"), F.max_by("stock_on_hand", order).alias("stock_on_hand")
     )
 
 
@@ -95,9 +102,8 @@ def slowest_turnover_by_store(turnover: DataFrame, n: int = 10) -> DataFrame:
 
 def latest_stock_per_pair(cleaned_stock: DataFrame) -> DataFrame:
     """The most recent count per pair; on its date, the latest batch's value."""
-    last = F.max(F.struct("date", "batch_date", "stock_on_hand"))
-    return cleaned_stock.groupBy(*PAIR).agg(last.alias("_l")).select(
-        *PAIR, F.col("_l.date").alias("count_date"), F.col("_l.stock_on_hand").alias("stock_on_hand")
+    return cleaned_stock.groupBy(*PAIR).agg(
+        F.max("date").alias("count_date"), F.max_by("stock_on_hand", _date_then_batch()).alias("stock_on_hand")
     )
 
 
@@ -124,7 +130,7 @@ def _daily_segments(cleaned_stock: DataFrame, start: dt.date, end: dt.date) -> D
         cleaned_stock.select(*PAIR, "date", "batch_date", "stock_on_hand")
         .repartition(*PAIR)
         .groupBy(*PAIR, "date")
-        .agg(F.max(F.struct("batch_date", "stock_on_hand")).getField("stock_on_hand").alias("_v0"))
+        .agg(F.max_by("stock_on_hand", "batch_date").alias("_v0"))
     )
     in_range = F.col("date").between(lo, hi)
     ordered = Window.partitionBy(*PAIR).orderBy("date")
@@ -145,26 +151,28 @@ def _daily_segments(cleaned_stock: DataFrame, start: dt.date, end: dt.date) -> D
 
 
 def _explode_days(segments: DataFrame, start: dt.date, end: dt.date, value: Column) -> DataFrame:
+    """One row per pair and day from the segment rows, in a single generate step.
+
+    An in-range count covers the days up to the next count (from the range start for a
+    pair's first count, to the range end for its last); a pair without in-range counts
+    gets the whole range from its first row. Days before the first count, and the days
+    of pairs without in-range counts, have no value.
+    """
     lo, hi = F.lit(start), F.lit(end)
-    day = F.col("date")
-    counted = segments.where(F.col("_in_range")).select(
-        *PAIR,
-        "_d0",
-        "_v0",
-        "_d1",
-        "_v1",
-        F.explode(
+    days = (
+        F.when(
+            F.col("_in_range"),
             F.sequence(
                 F.when(F.col("_first_in_range"), lo).otherwise(F.col("_d0")),
                 F.coalesce(F.date_sub(F.col("_d1"), 1), hi),
-            )
-        ).alias("date"),
-    )
-    filled = counted.select(*PAIR, "date", F.when(day < F.col("_d0"), F.lit(None).cast("double")).otherwise(value).alias("stock_on_hand"))
-    empty = segments.where(F.col("_none_in_range") & F.col("_pair_first_row")).select(
-        *PAIR, F.explode(F.sequence(lo, hi)).alias("date"), F.lit(None).cast("double").alias("stock_on_hand")
+            ),
+        )
+        .when(F.col("_none_in_range") & F.col("_pair_first_row"), F.sequence(lo, hi))
+        .otherwise(F.array().cast("array<date>"))
     )
-    return filled.unionByName(empty)
+    exploded = segments.select(*PAIR, "_d0", "_v0", "_d1", "_v1", "_in_range", F.explode(days).alias("date"))
+    known = F.col("_in_range") & (F.col("date") >= F.col("_d0"))
+    return exploded.select(*PAIR, "date", F.when(known, value).alias("stock_on_hand"))
 
 
 def interpolate_daily_stock(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:

@@ -280,7 +280,7 @@ def stock_count_anomalies(
     """
     pair = ["store_id", "product_id"]
     counts = cleaned_stock.groupBy(*pair, "date").agg(
-        F.max(F.struct("batch_date", "stock_on_hand")).getField("stock_on_hand").alias("stock_on_hand")
+        F.max_by("stock_on_hand", "batch_date").alias("stock_on_hand")
     )
     daily = (
         cleaned_sales.where(not_null_keys(*pair))
