@@ -148,37 +148,32 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int |
     ``sales`` carries ``_link_id`` (its sale id) and the sale columns to attach; ``how`` is
     'left' (returns without a match kept once, sale columns NULL) or 'inner'.
 
-    Ids other than NULL join by a sort-merge join. NULL ids are the hot key: every NULL
-    return pairs with every NULL sale, so that product is produced by a separate join on
-    a salt: each NULL return is copied into ``buckets`` buckets and each NULL sale lands
-    in one bucket by a hash of its content, so the pairs are spread over ``buckets``
-    tasks and each pair still appears exactly once. Unmatched NULL returns are kept (for
-    'left') only when there is no NULL sale at all, decided by a one-row count.
+    NULL ids are the hot key: every NULL return pairs with every NULL sale. So the join
+    key is the id plus a salt: a NULL-id return is copied into ``buckets`` salts and a
+    NULL-id sale takes one salt from a hash of its content, which spreads those pairs
+    over ``buckets`` tasks while each pair still meets exactly once. Other ids use salt 0
+    on both sides. For a left join, the unmatched copies of a NULL-id return are dropped
+    again, except one when there is no NULL-id sale at all (a one-row count decides).
     """
     spark = returns.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     attached = [c for c in sales.columns if c != "_link_id"]
-    keyed = returns.where(F.col("sale_id").isNotNull()).join(
-        sales.where(F.col("_link_id").isNotNull()).hint("merge"), F.col("sale_id") == F.col("_link_id"), how
+    null_id = F.col("sale_id").isNull()
+    salted_returns = returns.withColumn(
+        "_salt", F.explode(F.when(null_id, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
     )
-    null_returns = returns.where(F.col("sale_id").isNull())
-    null_sales = sales.where(F.col("_link_id").isNull())
-    salted_returns = null_returns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    salted_sales = null_sales.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in attached]), F.lit(n)))
-    paired = salted_returns.join(salted_sales, "_salt", "inner").drop("_salt")
-    parts = [keyed.drop("_link_id"), paired.drop("_link_id")]
+    salted_sales = sales.withColumn(
+        "_sale_salt",
+        F.when(F.col("_link_id").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in attached]), F.lit(n))).otherwise(0),
+    )
+    key = salted_returns["sale_id"].eqNullSafe(salted_sales["_link_id"]) & (F.col("_salt") == F.col("_sale_salt"))
+    joined = salted_returns.join(salted_sales.hint("merge"), key, how)
     if how == "left":
-        any_null_sale = null_sales.agg(F.count(F.lit(1)).alias("_null_sales"))
-        alone = (
-            null_returns.crossJoin(F.broadcast(any_null_sale))
-            .where(F.col("_null_sales") == 0)
-            .select(*returns.columns, *[F.lit(None).cast(sales.schema[c].dataType).alias(c) for c in attached])
-        )
-        parts.append(alone)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        no_null_sales = sales.where(F.col("_link_id").isNull()).agg((F.count(F.lit(1)) == 0).alias("_no_null_sales"))
+        matched = F.col("_sale_salt").isNotNull()
+        keep = ~null_id | matched | ((F.col("_salt") == 0) & F.col("_no_null_sales"))
+        joined = joined.crossJoin(F.broadcast(no_null_sales)).where(keep)
+    return joined.select(*returns.columns, *attached)
 
 
 def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
