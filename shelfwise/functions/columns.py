@@ -45,6 +45,20 @@ def two_decimals_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(F.format_string("%.2f", value))
 
 
+def format_measures(df, decimals: int = 2):
+    """Every floating-point or decimal column rendered as text with ``decimals`` places
+    (NULL stays NULL); other columns unchanged. For text exports of report tables."""
+    from pyspark.sql.types import DecimalType, DoubleType, FloatType
+
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (DoubleType, FloatType, DecimalType)):
+            c = F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.format_string(f"%.{decimals}f", c.cast("double")))
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
 def month_start(date_col: Column) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(date_col, "month")

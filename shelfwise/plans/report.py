@@ -20,6 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import format_measures
 from shelfwise.operators import cleaning, inventory, returns_metrics, sales_metrics
 
 REPORT_PREFIX = "retail_report"
@@ -88,9 +89,13 @@ def publish_bundle(
     out_dir: str,
     prefix: str = REPORT_PREFIX,
     run_date: dt.date | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write ``tables`` as one bundle under ``<out_dir>/<prefix>_<yyyyMMdd>/`` and
-    return one row per table with its row count."""
+    return one row per table with its row count.
+
+    ``file_format`` 'csv' writes text tables with a header and every measure rendered
+    with two decimals; 'parquet' keeps the typed values."""
     day = run_date or dt.date.today()
     bundle = f"{out_dir.rstrip('/')}/{prefix}_{day:%Y%m%d}"
     staging = f"{out_dir.rstrip('/')}/_staging/{prefix}_{day:%Y%m%d}_{uuid.uuid4().hex}"
@@ -98,8 +103,12 @@ def publish_bundle(
         df.write.mode("overwrite").parquet(f"{staging}/{name}")
     counts = []
     for name in tables:
-        spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{bundle}/{name}")
-        counts.append((name, spark.read.parquet(f"{bundle}/{name}").count()))
+        staged = spark.read.parquet(f"{staging}/{name}")
+        if file_format == "csv":
+            format_measures(staged).write.mode("overwrite").option("header", True).csv(f"{bundle}/{name}")
+        else:
+            staged.write.mode("overwrite").parquet(f"{bundle}/{name}")
+        counts.append((name, spark.read.parquet(f"{staging}/{name}").count()))
     _delete_own(spark, staging)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -112,12 +121,13 @@ def run_report(
     out_dir: str,
     extra: Mapping[str, DataFrame] | None = None,
     run_date: dt.date | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Clean, compute the five metrics and publish them (plus ``extra`` tables)."""
     work = f"{out_dir.rstrip('/')}/_work/{uuid.uuid4().hex}"
     cleaned = write_cleaned(spark, sales, returns, stock, work)
     tables = report_tables(cleaned["sales"], cleaned["returns"], cleaned["inventory"])
     tables.update(extra or {})
-    result = publish_bundle(spark, tables, out_dir, run_date=run_date)
+    result = publish_bundle(spark, tables, out_dir, run_date=run_date, file_format=file_format)
     _delete_own(spark, work)
     return result
