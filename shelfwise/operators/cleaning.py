@@ -1,6 +1,6 @@
 """Cleaning of the three landed tables.
 
-The rules keep the behaviour of the original batch application, odd parts included:
+The rules, including the ones that surprise at first sight:
 
 * NaN counts as missing everywhere, so a missing quantity, price or stock fails every
   range test and its row is dropped.
