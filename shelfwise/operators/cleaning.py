@@ -91,20 +91,33 @@ def _sales_by_id(cleaned_sales: DataFrame) -> DataFrame:
     return cleaned_sales.select("sale_id", "sale_date", "quantity", "unit_price")
 
 
-def refunds_with_source(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
+def sales_linked_to_returns(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The cleaned sale lines whose ``sale_id`` (NULL included) occurs among ``returns``.
+
+    Only these lines can ever meet a return, so every return-side join can use them in
+    place of all sales: the sales are shuffled by id once, for this semi-join, and the
+    later joins and aggregations work on a small share of them. Adaptive execution
+    splits the partition of a hot id on the sales side of the semi-join.
+    """
+    ids = returns.select(F.col("sale_id").alias("_returned_id")).distinct()
+    sales = _sales_by_id(cleaned_sales)
+    return sales.join(ids, sales["sale_id"].eqNullSafe(ids["_returned_id"]), "left_semi")
+
+
+def refunds_with_source(
+    cleaned_sales: DataFrame, returns: DataFrame, linked_sales: DataFrame | None = None
+) -> DataFrame:
     """Valid returns with the refund filled in and a ``refund_source`` column.
 
-    Three lookups feed the imputation. The per-id price is computed only for sale ids
-    of returns whose refund is missing (a semi-join first, so the aggregation sees a
-    small share of the sales); joined back it never multiplies rows, having one row per
-    id. The per-day product mean is a left join on two keys, and the overall mean is a
-    one-row table, broadcast.
+    Three lookups feed the imputation. The per-id price comes from the sale lines linked
+    to the returns (see :func:`sales_linked_to_returns`; pass them in to share them with
+    capping); joined back it never multiplies rows, having one row per id. The per-day
+    product mean is a left join on two keys, and the overall mean is a one-row table,
+    broadcast.
     """
     kept = valid_returns(returns)
     supplied = measure("refund_amount")
-    wanted = kept.where(supplied.isNull()).select(F.col("sale_id").alias("_wanted_id")).distinct()
-    sales = _sales_by_id(cleaned_sales)
-    linked = sales.join(wanted, sales["sale_id"].eqNullSafe(wanted["_wanted_id"]), "left_semi")
+    linked = linked_sales if linked_sales is not None else sales_linked_to_returns(cleaned_sales, kept)
     prices = first_price_per_sale(linked).select(
         F.col("sale_id").alias("_lookup_sale_id"), F.col("unit_price").alias("_sale_price")
     )
@@ -136,9 +149,11 @@ def refunds_with_source(cleaned_sales: DataFrame, returns: DataFrame) -> DataFra
     return joined.select(*columns, source.alias("refund_source"))
 
 
-def impute_refunds(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
+def impute_refunds(
+    cleaned_sales: DataFrame, returns: DataFrame, linked_sales: DataFrame | None = None
+) -> DataFrame:
     """Valid returns with missing refunds imputed and ``return_value`` equal to the refund."""
-    filled = refunds_with_source(cleaned_sales, returns).drop("refund_source")
+    filled = refunds_with_source(cleaned_sales, returns, linked_sales).drop("refund_source")
     return filled.withColumn("return_value", F.col("refund_amount"))
 
 
@@ -179,7 +194,9 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int |
 def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
     """Cap each return at the quantity of every cleaned sale line carrying its id.
 
-    One row per (return, matching sale) pair; a return without a match passes through
+    ``cleaned_sales`` may be all cleaned lines or just those linked to the returns
+    (:func:`sales_linked_to_returns`); the result is the same. One row per (return,
+    matching sale) pair; a return without a match passes through
     once. Where the returned quantity exceeds the sale's, the quantity becomes the
     sale's and the refund and value become that quantity times the sale's undiscounted
     price. The output has exactly the input's columns.
@@ -218,5 +235,6 @@ def excess_return_lines(cleaned_sales: DataFrame, imputed_returns: DataFrame) ->
 def preprocess(sales: DataFrame, returns: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cleaned sales, capped returns (cleaned against the cleaned sales) and cleaned stock."""
     cleaned = clean_sales(sales)
-    capped = cap_returns(cleaned, impute_refunds(cleaned, returns))
+    linked = sales_linked_to_returns(cleaned, valid_returns(returns))
+    capped = cap_returns(linked, impute_refunds(cleaned, returns, linked))
     return cleaned, capped, clean_stock(stock)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfwise.functions.columns import month_start, not_null_keys, percent_rounded, percent_text
-from shelfwise.operators.cleaning import refunds_with_source
+from shelfwise.operators.cleaning import refunds_with_source, sales_linked_to_returns
 
 
 def product_return_rates(cleaned_sales: DataFrame, capped_returns: DataFrame) -> DataFrame:
@@ -59,9 +59,11 @@ def refund_imputation_tiers(cleaned_sales: DataFrame, returns: DataFrame) -> Dat
     )
 
 
-def _sales_by_id_date(cleaned_sales: DataFrame) -> DataFrame:
-    """Distinct (sale_id, sale_date) with line counts, plus the id's total line count."""
-    per_date = cleaned_sales.groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("_sales"))
+def _sales_by_id_date(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Distinct (sale_id, sale_date) with line counts, plus the id's total line count,
+    for the sale lines linked to ``returns`` only."""
+    linked = sales_linked_to_returns(cleaned_sales, returns)
+    per_date = linked.groupBy("sale_id", "sale_date").agg(F.count(F.lit(1)).alias("_sales"))
     id_total = F.sum("_sales").over(Window.partitionBy("sale_id"))
     return per_date.select(F.col("sale_id").alias("_s_id"), "sale_date", "_sales", id_total.alias("_id_sales"))
 
@@ -74,7 +76,7 @@ def return_date_anomaly_pairs(cleaned_sales: DataFrame, returns: DataFrame) -> D
     pair appears once per sale line of the id; the multiplicities are applied with an
     explode after the join instead of joining every copy.
     """
-    sales = _sales_by_id_date(cleaned_sales)
+    sales = _sales_by_id_date(cleaned_sales, returns)
     rets = returns.groupBy("sale_id", "return_id", "return_date").agg(F.count(F.lit(1)).alias("_returns"))
     pairs = rets.join(sales.hint("merge"), rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
         F.col("return_date") < F.col("sale_date")
@@ -96,7 +98,7 @@ def return_date_anomaly_pairs(cleaned_sales: DataFrame, returns: DataFrame) -> D
 
 def return_date_anomaly_count(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
     """One row: the number of pairs counted by :func:`return_date_anomaly_pairs`."""
-    sales = _sales_by_id_date(cleaned_sales)
+    sales = _sales_by_id_date(cleaned_sales, returns)
     rets = returns.groupBy("sale_id", "return_date").agg(F.count(F.lit(1)).alias("_returns"))
     pairs = rets.join(sales.hint("merge"), rets["sale_id"].eqNullSafe(sales["_s_id"]), "inner").where(
         F.col("return_date") < F.col("sale_date")

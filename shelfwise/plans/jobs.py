@@ -28,8 +28,9 @@ def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = _sales(spark, data_dir)
-    return cleaning.cap_returns(cleaned, cleaning.impute_refunds(cleaned, read_table(spark, data_dir, RETURNS)))
+    return cleaning.preprocess(
+        read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS), read_table(spark, data_dir, STOCK)
+    )[1]
 
 
 def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,9 @@ def global_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _sales(spark, data_dir)
-    return cleaning.excess_return_lines(cleaned, cleaning.impute_refunds(cleaned, read_table(spark, data_dir, RETURNS)))
+    returns = read_table(spark, data_dir, RETURNS)
+    linked = cleaning.sales_linked_to_returns(cleaned, cleaning.valid_returns(returns))
+    return cleaning.excess_return_lines(linked, cleaning.impute_refunds(cleaned, returns, linked))
 
 
 # Sales metrics

@@ -43,7 +43,8 @@ def write_cleaned(
     cleaned = cleaning.clean_sales(sales)
     cleaned.write.mode("overwrite").parquet(f"{folder}/sales")
     cleaned_back = spark.read.parquet(f"{folder}/sales")
-    capped = cleaning.cap_returns(cleaned_back, cleaning.impute_refunds(cleaned_back, returns))
+    linked = cleaning.sales_linked_to_returns(cleaned_back, cleaning.valid_returns(returns))
+    capped = cleaning.cap_returns(linked, cleaning.impute_refunds(cleaned_back, returns, linked))
     capped.write.mode("overwrite").parquet(f"{folder}/returns")
     cleaning.clean_stock(stock).write.mode("overwrite").parquet(f"{folder}/inventory")
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("sales", "returns", "inventory")}
