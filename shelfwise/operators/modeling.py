@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import not_null_keys
 from shelfwise.operators.ranking import running_totals
+from shelfwise.runtime import checkpoint_root
 from shelfwise.operators.returns_metrics import product_return_rates
 from shelfwise.operators.sales_metrics import revenue_by_product
 
@@ -95,6 +96,7 @@ def kmeans_segments(features: DataFrame, k: int = 4, max_rounds: int = 50) -> Da
     centre and sum the members per centre; only the ``k`` centres return to the driver.
     An empty segment keeps its centre. Stops when no assignment changes.
     """
+    checkpoint_root(features.sparkSession)
     feats = features.checkpoint(eager=True)
     centres = [(r.x1, r.x2, r.x3) for r in feats.orderBy("product_id").limit(k).collect()]
     previous = None

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.runtime import checkpoint_root
+
 
 def running_totals(
     df: DataFrame,
@@ -29,6 +31,7 @@ def running_totals(
     does not depend on how rows were partitioned.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_by] + list(order)
     ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
