@@ -461,3 +461,14 @@ WHERE p > 0
 GROUP BY product_id
 HAVING count(*) >= 10 AND var_pop(ln(p)) > 0
 """
+
+STORE_WEEK_OVER_WEEK_SALES = _CTE + """
+, weekly AS (
+    SELECT store_id, date_trunc('week', sale_date)::DATE AS week_start, sum(net_sales) AS net_sales
+    FROM clean WHERE store_id IS NOT NULL GROUP BY ALL
+)
+SELECT w.store_id, w.week_start, w.net_sales, p.net_sales AS previous_week_net_sales,
+       CASE WHEN p.net_sales IS NULL OR p.net_sales = 0 THEN NULL
+            ELSE (w.net_sales - p.net_sales) / p.net_sales * 100 END AS change_pct
+FROM weekly w LEFT JOIN weekly p ON p.store_id = w.store_id AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

@@ -208,3 +208,28 @@ def late_sales_by_batch(cleaned_sales: DataFrame, allowance_days: int = 3, seen=
         F.coalesce(F.sum(F.when(~late, F.col("net_sales"))), F.lit(0.0)).alias("on_time_net_sales"),
         F.count_if(late).alias("late_rows"),
     )
+
+
+def store_week_over_week_sales(cleaned_sales: DataFrame) -> DataFrame:
+    """Net sales per store and calendar week (weeks start on Monday), with the previous
+    calendar week's net sales (NULL when the store sold nothing that week) and the
+    relative change in percent (NULL without a previous week or when it was 0).
+
+    The previous week is found by an equi-join on the week start shifted by seven days,
+    so a week without sales is never mistaken for the one before.
+    """
+    weekly = (
+        cleaned_sales.where(not_null_keys("store_id"))
+        .groupBy("store_id", F.date_trunc("week", F.col("sale_date")).cast("date").alias("week_start"))
+        .agg(F.sum("net_sales").alias("net_sales"))
+    )
+    previous = weekly.select(
+        "store_id",
+        F.date_add(F.col("week_start"), 7).alias("week_start"),
+        F.col("net_sales").alias("previous_week_net_sales"),
+    )
+    joined = weekly.join(previous, ["store_id", "week_start"], "left")
+    change = F.try_divide(F.col("net_sales") - F.col("previous_week_net_sales"), F.col("previous_week_net_sales")) * 100
+    return joined.select(
+        "store_id", "week_start", "net_sales", "previous_week_net_sales", change.alias("change_pct")
+    )

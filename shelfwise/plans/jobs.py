@@ -122,6 +122,10 @@ def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_metrics.product_monthly_sales(_sales(spark, data_dir))
 
 
+def store_week_over_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_metrics.store_week_over_week_sales(_sales(spark, data_dir))
+
+
 def smoothed_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_metrics.smoothed_daily_sales(sales_metrics.daily_net_sales(_sales(spark, data_dir)))
 

@@ -62,6 +62,7 @@ CASES = {
     "incremental_daily_net_sales": ref.INCREMENTAL_DAILY_NET_SALES,
     "preprocess_all": ref.PREPROCESS_ALL,
     "batch_file_manifest": ref.BATCH_FILE_MANIFEST,
+    "store_week_over_week_sales": ref.STORE_WEEK_OVER_WEEK_SALES,
 }
 
 
