@@ -64,10 +64,6 @@ def month_start(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 
 
-def days_between(later: Column, earlier: Column) -> Column:
-    return F.datediff(later, earlier)
-
-
 def not_null_keys(*names: str) -> Column:
     """Predicate keeping rows whose grouping keys are all present."""
     cond = F.lit(True)
