@@ -111,7 +111,8 @@ def return_rate_by_store(cleaned_sales: DataFrame, imputed_returns: DataFrame) -
     """Units sold and returned per store, each return attributed to one linked sale.
 
     A return's sale is the earliest line with its id (then lowest price, then smallest
-    store); its quantity counts at most that sale's quantity.
+    store); its quantity counts at most that sale's quantity. Only sale lines whose id
+    occurs among the returns are aggregated for that lookup (a semi-join first).
     """
     sold = (
         cleaned_sales.where(not_null_keys("store_id"))
@@ -119,9 +120,12 @@ def return_rate_by_store(cleaned_sales: DataFrame, imputed_returns: DataFrame) -
         .agg(F.sum("quantity").alias("units_sold"))
     )
     first = F.min(F.struct("sale_date", "unit_price", "store_id", "quantity"))
+    returned_ids = imputed_returns.where(not_null_keys("sale_id")).select(F.col("sale_id").alias("_rid")).distinct()
+    candidates = cleaned_sales.where(not_null_keys("sale_id")).join(
+        returned_ids, F.col("sale_id") == F.col("_rid"), "left_semi"
+    )
     linked = (
-        cleaned_sales.where(not_null_keys("sale_id"))
-        .groupBy("sale_id")
+        candidates.groupBy("sale_id")
         .agg(first.alias("_first"))
         .select(
             F.col("sale_id").alias("_link_id"),
