@@ -196,3 +196,20 @@ def returns_by_reason(imputed_returns: DataFrame) -> DataFrame:
         .groupBy("reason_key")
         .agg(F.sum("_lines").alias("lines"), F.sum("_units").alias("units"))
     )
+
+
+def return_reason_by_product(imputed_returns: DataFrame) -> DataFrame:
+    """Lines and units per product and normalised return reason.
+
+    Lines are counted per product and raw reason text first; the distinct texts get
+    their key once (see :func:`returns_by_reason`) and are joined back, so the Python
+    normalisation never runs per line.
+    """
+    raw = (
+        imputed_returns.where(not_null_keys("product_id"))
+        .groupBy("product_id", "reason")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("return_quantity").alias("_units"))
+    )
+    keys = raw.select(F.col("reason").alias("_text")).distinct().withColumn("reason_key", _reason_key(F.col("_text")))
+    keyed = raw.join(keys, raw["reason"].eqNullSafe(keys["_text"]), "inner")
+    return keyed.groupBy("product_id", "reason_key").agg(F.sum("_lines").alias("lines"), F.sum("_units").alias("units"))

@@ -163,6 +163,10 @@ def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns_metrics.returns_by_reason(_imputed(spark, data_dir))
 
 
+def return_reason_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns_metrics.return_reason_by_product(_imputed(spark, data_dir))
+
+
 # Stock
 
 
