@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.text_arrays import LOWER, after_letters, gather_runs, slices, split_words, texts_of, word_strings
 
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 WORD_END = "</w>"
 NEVER = 1 << 40
 
@@ -141,6 +141,9 @@ class WordCoder:
             return self.encode_word(piece)
         return [i for w in self.words.findall(piece) for i in self.encode_word(w)]
 
+    def encode_pieces(self, pieces: list[str], special: bool) -> Iterator[list[int]]:
+        return (self.encode_piece(p, special) for p in pieces)
+
     def encode_texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and their bounds. Null counts as empty."""
         texts = texts_of(column)
@@ -156,9 +159,8 @@ class WordCoder:
         if len(self.checked) > REMEMBERED:
             self.checked = {}
         known = {} if special else self.known
-        for p in distinct:
-            if p not in known:
-                known[p] = array("H", self.encode_piece(p, special))
+        new = [p for p in distinct if p not in known]
+        known.update((p, array("H", ids)) for p, ids in zip(new, self.encode_pieces(new, special)))
         coded = [known[p] for p in distinct]
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
         flat = np.frombuffer(b"".join(coded), np.uint16).astype(np.uint32)
@@ -170,6 +172,23 @@ class WordCoder:
         return gather_runs(self.token_bytes, self.token_bounds, ids)[0][:-1].data
 
 
+class LibraryCoder(WordCoder):
+    """Leaves the encoding of distinct words to the tokenizers library."""
+
+    def _automaton(self, vocab: dict[str, int]) -> None:
+        return None
+
+    def encode_pieces(self, pieces: list[str], special: bool) -> Iterator[list[int]]:
+        for i in range(0, len(pieces), 10_000):
+            for found in self.library.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False):
+                yield found.ids
+
+
+@cache
+def library_coder(tokenizer_file: str) -> LibraryCoder:
+    return LibraryCoder(tokenizer_file)
+
+
 @cache
 def word_coder(tokenizer_file: str) -> WordCoder:
     return WordCoder(tokenizer_file)

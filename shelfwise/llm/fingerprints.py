@@ -19,22 +19,22 @@ BITS = WORDS * 64
 PAIR = 0x0000000100000001
 
 
-def fingerprints(texts: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``bits``, an array of two longs, for each distinct value of ``key``.
+def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` and ``bits``, an array of two longs, for each distinct value of the keys.
 
-    ``texts`` needs column ``text``. Rows with one ``key`` vote together. White space and the
+    ``texts`` needs column ``text``. Rows with equal keys vote together. White space and the
     case of letters do not matter. A text of one word has that word as its term; null and
     empty texts, and those of white space only, have the one term of an empty word.
     """
     words = F.split(F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"\s+")
     pair = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
     terms = F.when(F.size("words") > 1, F.slice(pair, 1, F.size("words") - 1)).otherwise(pair)
-    votes = texts.select(key, words.alias("words")).select(key, F.explode(terms).alias("h0"))
+    votes = texts.select(*keys, words.alias("words")).select(*keys, F.explode(terms).alias("h0"))
     votes = votes.withColumn("h1", F.xxhash64("h0"))
     counters = [
         F.sum(F.shiftrightunsigned(f"h{w}", j).bitwiseAND(F.lit(PAIR))).alias(f"c{w}_{j}") for w in range(WORDS) for j in range(32)
     ]
-    counted = votes.groupBy(key).agg(F.count(F.lit(1)).alias("terms"), *counters)
+    counted = votes.groupBy(*keys).agg(F.count(F.lit(1)).alias("terms"), *counters)
 
     def bit(votes_for: Column, place: int) -> Column:
         return F.when(2 * votes_for > F.col("terms"), F.shiftleft(F.lit(1).cast("long"), place)).otherwise(F.lit(0).cast("long"))
@@ -44,7 +44,7 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
         high = [bit(F.shiftrightunsigned(f"c{w}_{j}", 32), j + 32) for j in range(32)]
         return reduce(Column.bitwiseOR, low + high)
 
-    return counted.select(key, F.array(*[word(w) for w in range(WORDS)]).alias("bits"))
+    return counted.select(*keys, F.array(*[word(w) for w in range(WORDS)]).alias("bits"))
 
 
 def hamming(a: Column, b: Column) -> Column:

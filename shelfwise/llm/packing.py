@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.bpe import word_coder
+from shelfwise.llm.bpe import library_coder
 from shelfwise.llm.documents import stored
 from shelfwise.llm.text_arrays import slices
 
@@ -63,7 +63,7 @@ def curve_positions(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def tokenizing(tokenizer_file: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = word_coder(tokenizer_file)
+        coder = library_coder(tokenizer_file)
         for batch in slices(batches, most=8 << 20):
             ids, bounds = coder.encode_texts(batch.column("text"))
             keys = curve_positions(ids, bounds)
