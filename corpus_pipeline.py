@@ -9,11 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import packing, secrets
+from shelfwise.llm import near_duplicates, packing, repeated_passages, secrets, toxicity
 from shelfwise.llm.documents import keep_batches_small, stored
 from shelfwise.llm.jobs import WORD_BPE, tokenizer_file
 
 
+def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that read as toxic, by a model trained on the folder's labels."""
+    keep_batches_small(spark)
+    return toxicity.drop_toxic(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    keep_batches_small(spark)
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove passages that repeat across documents, but for their first place."""
+    keep_batches_small(spark)
+    return repeated_passages.drop_repeats(docs)
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
     return secrets.mask_secrets(docs)
@@ -26,6 +44,9 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", reject_toxic),
+    ("near duplicates", keep_one_of_each),
+    ("repeated passages", cut_passages),
     ("secret scans", mask_secrets),
     ("packing", pack),
 ]

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing, secrets, token_counts
+from shelfwise.llm import bpe, near_duplicates, near_vectors, packing, repeated_bytes, repeated_passages, secrets, token_counts, toxicity
 from shelfwise.llm.documents import keep_batches_small
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -25,6 +25,31 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.component_report(read(spark, data_dir, "documents"))
+
+
+def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that stood somewhere before."""
+    return repeated_passages.passage_report(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stood somewhere before."""
+    return repeated_bytes.repeated_bytes_report(read(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    return toxicity.toxicity_scores(read(spark, data_dir, "documents"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the strong spans, all spans."""
     return secrets.secret_digests(read(spark, data_dir, "documents"))
