@@ -20,7 +20,7 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.documents import stored
 
 TABLES, PROBES = 12, 4
-CELL = 0.28
+CELL = 0.13
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
