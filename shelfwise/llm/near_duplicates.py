@@ -11,8 +11,9 @@ its prefix: all but the last 31. Two classes that agree 32 times must meet in a
 common values behind it are skipped and only counted for pairs that met.
 
 Large groups of copies are never compared all with all. First each class is compared with
-one leader, the smallest class that it meets most often, and confirmed links are joined into
-components. Then only pairs from different components are left to compare. Every link is
+one leader, and confirmed links are joined into components. The leader is the most central class
+that it meets: the one whose values are the most common, as those of an original are among its
+edited copies. Then only pairs from different components are left to compare. Every link is
 confirmed on the full sets.
 """
 
@@ -113,20 +114,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
     live = postings.join(shared, "key").groupBy("class").agg(F.array_sort(F.collect_list(F.struct("classes", "key"))).alias("keys"))
     live = live.where(F.size("keys") >= MATCHES)
-    prefix = live.select("class", F.explode(F.slice("keys", F.lit(1), F.size("keys") - MATCHES + 1)).alias("k"))
-    prefix = prefix.select("class", "k.key").join(classes.select("class", "n_shingles"), "class")
+    central = F.aggregate("keys", F.lit(0).cast("long"), lambda total, k: total + k["classes"])
+    live = live.withColumn("central", F.struct(central.alias("sum"), "class"))
+    prefix = live.select("class", "central", F.explode(F.slice("keys", F.lit(1), F.size("keys") - MATCHES + 1)).alias("k"))
+    prefix = prefix.select("class", "central", "k.key").join(classes.select("class", "n_shingles"), "class")
     prefix = stored(prefix, "prefixes")
 
     wanted = classes.join(prefix.select("class").distinct(), "class").select("class", "row")
     texts = stored(keyed.select("row", "text").join(wanted, "row").dropDuplicates(["class"]).select("class", "text"), "texts")
 
-    leaders = prefix.groupBy("key").agg(F.min("class").alias("leader"))
-    met = prefix.join(leaders, "key").where("class <> leader").groupBy("class", "leader").agg(F.count(F.lit(1)).alias("times"))
-    best = met.groupBy("class").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
-    links = stored(confirmed(best.select(F.col("class").alias("a"), F.col("leader").alias("b")), classes, texts), "links")
+    leaders = prefix.groupBy("key").agg(F.max("central").alias("leader"))
+    met = prefix.join(leaders, "key").where("class <> leader.class").groupBy("class").agg(F.max("leader").alias("leader"))
+    best = met.select(F.col("class").alias("a"), F.col("leader.class").alias("b"))
+    links = stored(confirmed(best, classes, texts), "links")
     joined = connected_components(links, "components").withColumnRenamed("node", "class")
 
-    placed = prefix.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    placed = prefix.drop("central").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     placed = stored(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
     left = placed.join(mixed.select("key", "main"), "key").where("component <> main")
