@@ -36,8 +36,12 @@ def percent_rounded(part: Column, whole: Column) -> Column:
 
 
 def percent_text(rate: Column) -> Column:
-    """A rounded rate as its shortest decimal text plus '%': 150.0%, 112.5%, 15.62%."""
-    return F.concat(rate.cast("string"), F.lit("%"))
+    """A rounded rate as its shortest decimal text plus '%': 150.0%, 112.5%, 15.62%.
+
+    Large rates are written out too, not in scientific notation.
+    """
+    plain = F.regexp_replace(F.format_string("%.2f", rate), "0$", "")
+    return F.concat(F.when(F.abs(rate) >= 1e7, plain).otherwise(rate.cast("string")), F.lit("%"))
 
 
 def two_decimals_text(value: Column) -> Column:

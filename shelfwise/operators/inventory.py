@@ -33,9 +33,12 @@ DAYS_PER_YEAR = 365
 
 
 def month_end_stock(cleaned_stock: DataFrame) -> DataFrame:
-    """The last count of each calendar month per pair (latest date, then latest batch)."""
+    """The last count of each calendar month per pair (latest date, then latest batch).
+
+    Counts without a date belong to no month and are left out.
+    """
     order = _date_then_batch()
-    return cleaned_stock.groupBy(*PAIR, month_start(F.col("date")).alias("month")).agg(
+    return cleaned_stock.where(F.col("date").isNotNull()).groupBy(*PAIR, month_start(F.col("date")).alias("month")).agg(
         F.max("date").alias("last_count_date"), F.max_by("stock_on_hand", order).alias("stock_on_hand")
     )
 

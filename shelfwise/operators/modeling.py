@@ -232,37 +232,41 @@ def capped_quantity(cleaned_sales: DataFrame, factor: float = 20.0) -> DataFrame
     )
 
 
-def demand_forecast(
-    cleaned_sales: DataFrame, horizon: int = 28, history_weeks: int = 8, as_of: dt.date | None = None
-) -> DataFrame:
-    """Daily units per store and product for the ``horizon`` days after ``as_of``.
+def last_full_day(sales: DataFrame) -> dt.date:
+    """The last day with at least half the usual number of lines.
 
-    For every pair sold in the last ``history_weeks`` weeks, the forecast for a day is
-    the mean of that weekday's units over those weeks, shrunk halfway towards the pair's
-    overall daily mean (days without sales count as zero). Line quantities are capped
-    first (see :func:`capped_quantity`).
+    Lines arrive late, so the last days of a table are nearly empty.
     """
-    sales = cleaned_sales.where(not_null_keys("store_id", "product_id"))
-    end = as_of or sales.agg(F.max("sale_date")).first()[0]
-    days = history_weeks * 7
-    start = end - dt.timedelta(days=days - 1)
-    recent = capped_quantity(sales.where(F.col("sale_date").between(F.lit(start), F.lit(end))))
-    weekday = recent.groupBy("store_id", "product_id", F.dayofweek("sale_date").alias("_dow")).agg(
-        (F.sum("quantity") / history_weeks).alias("_dow_mean")
+    daily = sales.where(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(F.count(F.lit(1)).alias("lines"))
+    usual = daily.agg(F.percentile_approx("lines", 0.5).alias("usual"))
+    return daily.crossJoin(F.broadcast(usual)).where("2 * lines >= usual").agg(F.max("sale_date")).first()[0]
+
+
+def demand_forecast(cleaned_sales: DataFrame, horizon: int = 28, as_of: dt.date | None = None) -> DataFrame:
+    """Daily units per store and product for the ``horizon`` days after ``as_of`` (the last sale date).
+
+    Every pair that ever sold gets a forecast, from its whole history up to the last full day.
+    A day's forecast is the mean number of lines on that weekday, halfway towards the pair's
+    mean over all days, times the product's median line quantity. The median keeps keying
+    errors of thousands of units out without changing any line.
+    """
+    sales = cleaned_sales.where(not_null_keys("store_id", "product_id", "sale_date"))
+    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
+    end = as_of or last
+    if end is None:
+        end = first = dt.date(1970, 1, 1)
+    full = min(end, last_full_day(sales) or end)
+    weeks = max(((full - first).days + 1) / 7, 1.0)
+    counted = F.when(F.col("sale_date") <= F.lit(full), 1).otherwise(0)
+    weekday = sales.where(F.col("sale_date") <= F.lit(end)).groupBy("store_id", "product_id", F.dayofweek("sale_date").alias("dow"))
+    profile = weekday.agg((F.sum(counted) / weeks).alias("lines")).groupBy("store_id", "product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("dow", "lines"))).alias("by_day"), (F.sum("lines") / 7).alias("mean")
     )
-    overall = F.sum("_dow_mean").over(Window.partitionBy("store_id", "product_id")) / 7
-    profile = weekday.withColumn("_mean", overall)
-    pairs = profile.select("store_id", "product_id", "_mean").distinct()
-    future = pairs.select(
-        "store_id", "product_id", "_mean",
-        F.explode(F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))).alias(
-            "forecast_date"
-        ),
-    ).withColumn("_dow", F.dayofweek("forecast_date"))
-    joined = future.join(profile.select("store_id", "product_id", "_dow", "_dow_mean"),
-                         ["store_id", "product_id", "_dow"], "left")
-    value = 0.5 * F.coalesce(F.col("_dow_mean"), F.lit(0.0)) + 0.5 * F.col("_mean")
-    return joined.select("store_id", "product_id", "forecast_date", value.alias("forecast_units"))
+    typical = sales.groupBy("product_id").agg(F.percentile_approx("quantity", 0.5, 10_000).alias("units"))
+    days = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
+    future = profile.join(typical, "product_id").withColumn("forecast_date", F.explode(days))
+    lines = 0.5 * F.coalesce(F.try_element_at("by_day", F.dayofweek("forecast_date")), F.lit(0.0)) + 0.5 * F.col("mean")
+    return future.select("store_id", "product_id", "forecast_date", (lines * F.col("units")).alias("forecast_units"))
 
 
 # Stock-count anomalies
@@ -277,8 +281,10 @@ def stock_count_anomalies(
     minus the units sold in (d0, d1]; the unexplained change is v1 minus that (deliveries
     are positive, shrinkage negative). Each pair's history gives a robust centre and
     spread (median and median absolute deviation); a count is anomalous when its robust
-    z-score exceeds ``threshold`` and the pair has at least ``min_intervals`` intervals. Units sold between counts come from a running sum of
-    daily units per pair, so no range join is needed.
+    z-score exceeds ``threshold``. A pair with fewer than ``min_intervals`` intervals is judged
+    by the median and interquartile range of its product, or of the whole chain if the product
+    has few intervals too. Units sold between counts come from a running sum of daily units
+    per pair, so no range join is needed.
     """
     pair = ["store_id", "product_id"]
     counts = cleaned_stock.groupBy(*pair, "date").agg(
@@ -317,7 +323,15 @@ def stock_count_anomalies(
     # Modified z-score; with a zero median deviation (a very regular history) the mean
     # absolute deviation, scaled to the same units, takes its place.
     scale = F.when(F.col("_mad") > 0, F.col("_mad") / 0.6745).when(F.col("_meanad") > 0, F.col("_meanad") * 1.253314)
-    z = (F.col("unexplained_change") - F.col("_centre")) / scale
+    quartiles = F.percentile_approx("unexplained_change", [0.25, 0.5, 0.75], 10_000)
+    products = steps.groupBy("product_id").agg(quartiles.alias("_product"), F.count(F.lit(1)).alias("_product_n"))
+    scored = scored.join(products, "product_id", "left").crossJoin(F.broadcast(steps.agg(quartiles.alias("_chain"))))
+    steady = F.col("_product")[2] > F.col("_product")[0]
+    wider = F.when((F.col("_product_n") >= min_intervals) & steady, F.col("_product")).otherwise(F.col("_chain"))
+    short = F.col("_n") < min_intervals
+    centre = F.when(short, wider[1]).otherwise(F.col("_centre"))
+    scale = F.when(short, F.nullif(wider[2] - wider[0], F.lit(0.0)) / 1.349).otherwise(scale)
+    z = (F.col("unexplained_change") - centre) / scale
     return scored.select(
         *pair,
         "date",
@@ -327,5 +341,5 @@ def stock_count_anomalies(
         "units_sold_between",
         "unexplained_change",
         z.alias("robust_z"),
-        ((F.col("_n") >= min_intervals) & (F.abs(z) > threshold)).alias("is_anomaly"),
+        F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
     )

@@ -20,9 +20,9 @@ ABC_THRESHOLDS = (0.7, 0.9)
 
 
 def daily_net_sales(cleaned_sales: DataFrame) -> DataFrame:
-    """Net revenue after discount per store and sale date; days without sales get no row."""
+    """Net revenue after discount per store and sale date; days without sales and undated lines get no row."""
     return (
-        cleaned_sales.where(not_null_keys("store_id"))
+        cleaned_sales.where(not_null_keys("store_id", "sale_date"))
         .groupBy("store_id", "sale_date")
         .agg(F.sum("net_sales").alias("daily_net_sales"))
     )
@@ -64,7 +64,7 @@ def promotion_effect(cleaned_sales: DataFrame, key: str = "store_id") -> DataFra
     """
     d = F.col("discount")
     daily = (
-        cleaned_sales.where(not_null_keys(key))
+        cleaned_sales.where(not_null_keys(key, "sale_date"))
         .groupBy(key, "sale_date")
         .agg(
             F.sum(F.when(d > 0, F.col("net_sales"))).alias("_promo"),

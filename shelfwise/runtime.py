@@ -68,11 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="shelfwise-")
     sc.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_CONF, local)
     return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job's outputs and state, keyed by the job and its inputs."""
+    """A stable folder for one job's outputs and state, keyed by the job and its inputs.
+
+    It lies in the configured ``spark.checkpoint.dir`` itself. The folder that a session uses for
+    its own checkpoints has a random part, so a later session would not find the state there.
+    """
     key = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/shelfwise/{job}/{key}"
+    root = (spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/shelfwise/{job}/{key}"
