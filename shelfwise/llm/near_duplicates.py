@@ -13,8 +13,10 @@ common values behind it are skipped and only counted for pairs that met.
 Large groups of copies are never compared all with all. First each class is compared with
 one leader, and confirmed links are joined into components. The leader is the most central class
 that it meets: the one whose values are the most common, as those of an original are among its
-edited copies. Then only pairs from different components are left to compare. Every link is
-confirmed on the full sets.
+edited copies. Then only pairs from different components are left to compare. Classes that met
+a common leader are dealt to pairs of bounded blocks, where each task counts the collisions of two
+blocks at once and then intersects the full sets of those that collide often enough. Only links
+leave a task. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from shelfwise.llm.text_arrays import mix, run_hashes, segment_reduce, slices, s
 SHINGLE_WORDS = 5
 COORDINATES, MATCHES = 64, 32
 PERCENT = 75
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 18
+BLOCK = ["leader", "left", "right"]
 
 _mixers = np.random.Generator(np.random.PCG64(64)).integers(1, 2**63, (COORDINATES, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -91,6 +95,78 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFra
     return pairs.mapInArrow(comparing, "a long, b long")
 
 
+def dealt(placed: DataFrame) -> DataFrame:
+    """Deals each leader's classes to pairs of blocks, so that any two of different components meet.
+
+    ``placed`` has ``leader``, ``class``, ``component`` and ``n_shingles``. Most classes belong to the
+    leader's own component, and are not compared with each other: blocks of the others, the
+    strays, meet each other and those of the leader's component. Adds the block pair, ``left`` and
+    ``right``, and ``first``, which says on what side of it the class stands.
+    """
+    own = F.max(F.col("class") == F.col("leader")).alias("own")
+    parts = placed.groupBy("leader", "component").agg(own, F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    sizes = [F.max(F.when(F.col("own"), F.col("component"))).alias("home")]
+    for name, which in (("homes", F.col("own")), ("strays", ~F.col("own"))):
+        texts, shingles = (F.sum(F.when(which, F.col(c)).otherwise(0)) for c in ("n", "shingles"))
+        sizes.append(F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int").alias(name))
+    sized = placed.join(parts.groupBy("leader").agg(*sizes).where("strays > 0"), "leader")
+    stray = F.col("component") != F.col("home")
+    sized = sized.withColumn("block", F.pmod(F.xxhash64("class"), F.when(stray, F.col("strays")).otherwise(F.col("homes"))).cast("int"))
+
+    def place(left, right, first):
+        return F.struct(left.cast("int").alias("left"), right.cast("int").alias("right"), F.lit(first).alias("first"))
+
+    block, homes = F.col("block"), F.col("homes")
+    others = F.transform(F.sequence(F.lit(0), F.col("strays") - 1), lambda i: F.when(i < block, place(i, homes + block, False)).otherwise(place(block, homes + i, True)))
+    with_home = F.transform(F.sequence(F.lit(0), homes - 1), lambda i: place(block, i, True))
+    from_home = F.transform(F.sequence(F.lit(0), F.col("strays") - 1), lambda i: place(i, block, False))
+    places = F.when(stray, F.concat(others, with_home)).otherwise(from_home)
+    return sized.select("leader", "class", "component", F.explode(places).alias("place")).select("leader", "class", "component", "place.*")
+
+
+def sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows on either side of a block pair, and which of their pairs lie in different components.
+
+    A block that meets itself has only a first side.
+    """
+    first, component = (block.column(c).to_numpy() for c in ("first", "component"))
+    left, right = np.flatnonzero(first), np.flatnonzero(~first)
+    if not len(right):
+        right = left
+    return left, right, component[left][:, None] != component[right]
+
+
+def colliding(block: pa.Table) -> pa.Table:
+    """Keeps the classes that collide often enough with one of another component."""
+    left, right, apart = sides(block)
+    signatures = block.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    close = apart & (np.count_nonzero(signatures[left][:, None] == signatures[right], axis=2) >= MATCHES)
+    keep = np.zeros(block.num_rows, bool)
+    keep[left[close.any(axis=1)]] = True
+    keep[right[close.any(axis=0)]] = True
+    return block.drop_columns(["signature"]).filter(pa.array(keep))
+
+
+def linking(block: pa.Table) -> pa.Table:
+    """The pairs of different components whose full sets are alike enough."""
+    left, right, apart = sides(block)
+    found, bounds = shingles(block.column("text").combine_chunks())
+    _, column, texts = np.unique(found & np.uint64((1 << 52) - 1), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[texts[column[order]] > 1]
+    text, column = (found[order] >> np.uint64(52)).astype(np.int64), (np.cumsum(texts > 1) - 1)[column[order]]
+    common, width = np.zeros(apart.shape, np.float32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((block.num_rows, width), np.float32)
+        holds[text[low:high], column[low:high] - start] = 1
+        common += holds[left] @ holds[right].T
+    size = np.diff(bounds)
+    a, b = np.nonzero(apart & (100 * common.astype(np.int64) >= PERCENT * (size[left][:, None] + size[right] - common.astype(np.int64))))
+    classes = block.column("class").to_numpy()
+    return pa.table({"a": classes[left[a]], "b": classes[right[b]]})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -123,23 +199,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = classes.join(prefix.select("class").distinct(), "class").select("class", "row")
     texts = stored(keyed.select("row", "text").join(wanted, "row").dropDuplicates(["class"]).select("class", "text"), "texts")
 
-    leaders = prefix.groupBy("key").agg(F.max("central").alias("leader"))
-    met = prefix.join(leaders, "key").where("class <> leader.class").groupBy("class").agg(F.max("leader").alias("leader"))
-    best = met.select(F.col("class").alias("a"), F.col("leader.class").alias("b"))
+    leaders = prefix.groupBy("key").agg(F.max("central").alias("most"))
+    met = prefix.join(leaders, "key").select("class", "n_shingles", "most.sum", F.col("most.class").alias("leader")).distinct()
+    met = stored(met, "leaders")
+    best = met.where("class <> leader").groupBy("class").agg(F.max(F.struct("sum", "leader")).alias("best"))
+    best = best.select(F.col("class").alias("a"), F.col("best.leader").alias("b"))
     links = stored(confirmed(best, classes, texts), "links")
     joined = connected_components(links, "components").withColumnRenamed("node", "class")
 
-    placed = prefix.drop("central").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    placed = stored(placed, "placed")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
-    left = placed.join(mixed.select("key", "main"), "key").where("component <> main")
-    left = left.select("key", "main", F.col("class").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"))
-    right = placed.select("key", F.col("class").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"))
-    alike = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-    once = (F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    rest = left.join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & alike)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(confirmed(rest, classes, texts))
+    placed = met.drop("sum").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    blocks = dealt(stored(placed, "placed")).join(classes.select("class", "signature"), "class")
+    columns = "leader long, left int, right int, class long, component long, first boolean"
+    blocks = blocks.select(*BLOCK, "class", "component", "first", "signature").groupBy(*BLOCK).applyInArrow(colliding, columns)
+    blocks = stored(blocks, "blocks").join(texts, "class").groupBy(*BLOCK)
+    links = links.union(blocks.applyInArrow(linking, "a long, b long"))
 
     joined = connected_components(links, "components").select(F.col("node").alias("class"), "component")
     members = firsts.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
