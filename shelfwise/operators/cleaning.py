@@ -217,6 +217,36 @@ def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFra
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in imputed_returns.columns])
 
 
+def capped_return_totals(cleaned_sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sums over the rows of :func:`cap_returns`, without building them.
+
+    Equal returns and equal sale lines of an id are counted first, and each pair of such
+    groups stands for all its row pairs. So an id shared by many lines, NULL above all,
+    costs its distinct quantities and not the product of its lines. ``return_quantity`` and
+    ``refund_amount`` are totals to sum up further, by ``product_id`` and ``return_date``.
+    ``returns`` need refunds filled in only where ``refund_amount`` is used.
+    """
+    sales = (
+        _sales_by_id(cleaned_sales)
+        .groupBy(F.col("sale_id").alias("_link_id"), F.col("quantity").alias("_sold_qty"))
+        .agg(F.count(F.lit(1)).alias("_sales"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_sold_value"))
+    )
+    grouped = returns.groupBy("sale_id", "product_id", "return_date", "return_quantity").agg(
+        F.count(F.lit(1)).alias("_returns"), F.sum("refund_amount").alias("refund_amount")
+    )
+    joined = link_to_sales(grouped, sales, "left")
+    exceeds = F.col("_sold_qty").isNotNull() & (F.col("return_quantity") > F.col("_sold_qty"))
+    copies = F.coalesce(F.col("_sales"), F.lit(1))
+    quantity = F.when(exceeds, F.col("_sold_qty")).otherwise(F.col("return_quantity"))
+    refund = F.when(exceeds, F.col("_sold_value") * F.col("_returns")).otherwise(F.col("refund_amount") * copies)
+    return joined.select(
+        "product_id",
+        "return_date",
+        (quantity * copies * F.col("_returns")).alias("return_quantity"),
+        refund.alias("refund_amount"),
+    )
+
+
 def excess_return_lines(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
     """Return and sale pairs where the return asked for more than the sale sold."""
     sales = _sales_by_id(cleaned_sales).select(

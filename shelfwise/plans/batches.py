@@ -99,6 +99,23 @@ def add_sale_batches(
     return spark.read.parquet(table)
 
 
+def load_kind(spark: SparkSession, lines: DataFrame, kind: uploads.Kind, folder: str) -> DataFrame:
+    """Write the typed rows of one kind of upload file to ``<folder>/<kind>`` and its rejected
+    lines, with their reasons, to ``<folder>/quarantine``. A rerun replaces both. Returns the
+    typed table. The lines are parsed once for both tables."""
+    parsed = uploads.parse_kind(lines, kind).persist()
+    typed = uploads.loadable(parsed, kind)
+    typed.write.mode("overwrite").parquet(f"{folder}/{kind.name}")
+    uploads.rejected(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    parsed.unpersist()
+    return spark.read.schema(typed.schema).parquet(f"{folder}/{kind.name}")
+
+
+def replace_date(rows: DataFrame, path: str, day: dt.date | None) -> None:
+    """Write ``rows`` as the partition of one batch date, also when there are none."""
+    rows.drop("batch_date").write.mode("overwrite").parquet(f"{path}/batch_date={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def latest_batch_date(lines: DataFrame) -> dt.date | None:
     """The latest YYYYMMDD found in any upload file name."""
     return uploads.with_file_info(lines.where(F.col("line_no") == 1)).agg(F.max("batch_date")).first()[0]
@@ -119,10 +136,10 @@ def load_dated_batch(
     for kind in uploads.KINDS.values():
         typed = uploads.load_files(dated, kind)
         schemas[kind.name] = typed.schema
-        upsert_batches(typed, f"{folder}/{kind.name}")
+        replace_date(typed, f"{folder}/{kind.name}", day)
     rejected = uploads.with_file_info(uploads.quarantine(dated))
     schemas["quarantine"] = rejected.schema
-    upsert_batches(rejected, f"{folder}/quarantine")
+    replace_date(rejected, f"{folder}/quarantine", day)
 
     files = uploads.headers(dated).groupBy("kind").agg(F.count(F.lit(1)).alias("files"))
     loaded = None

@@ -33,6 +33,13 @@ def _capped(spark: SparkSession, data_dir: str) -> DataFrame:
     )[1]
 
 
+def _returned_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped return quantities as totals; refunds are not filled in."""
+    returns = cleaning.valid_returns(read_table(spark, data_dir, RETURNS))
+    linked = cleaning.sales_linked_to_returns(_sales(spark, data_dir), returns)
+    return cleaning.capped_return_totals(linked, returns)
+
+
 def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_stock(read_table(spark, data_dir, STOCK))
 
@@ -134,7 +141,7 @@ def smoothed_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns_metrics.product_return_rates(_sales(spark, data_dir), _capped(spark, data_dir))
+    return returns_metrics.product_return_rates(_sales(spark, data_dir), _returned_units(spark, data_dir))
 
 
 def product_return_rate_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +163,11 @@ def return_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns_metrics.net_revenue_after_refunds(_sales(spark, data_dir), _capped(spark, data_dir))
+    cleaned = _sales(spark, data_dir)
+    returns = read_table(spark, data_dir, RETURNS)
+    linked = cleaning.sales_linked_to_returns(cleaned, cleaning.valid_returns(returns))
+    totals = cleaning.capped_return_totals(linked, cleaning.impute_refunds(cleaned, returns, linked))
+    return returns_metrics.net_revenue_after_refunds(cleaned, totals)
 
 
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,15 +239,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.load_files(_lines(spark, data_dir), uploads.SALES_KIND)
+    folder = job_folder(spark, "load_sales_files", data_dir)
+    return batches.load_kind(spark, _lines(spark, data_dir), uploads.SALES_KIND, folder)
 
 
 def load_returns_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.load_files(_lines(spark, data_dir), uploads.RETURNS_KIND)
+    folder = job_folder(spark, "load_returns_files", data_dir)
+    return batches.load_kind(spark, _lines(spark, data_dir), uploads.RETURNS_KIND, folder)
 
 
 def load_inventory_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.load_files(_lines(spark, data_dir), uploads.STOCK_KIND)
+    folder = job_folder(spark, "load_inventory_files", data_dir)
+    return batches.load_kind(spark, _lines(spark, data_dir), uploads.STOCK_KIND, folder)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +307,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _sales(spark, data_dir)
-    tables = report.report_tables(cleaned, _capped(spark, data_dir), _stock(spark, data_dir))
+    tables = report.report_tables(cleaned, _returned_units(spark, data_dir), _stock(spark, data_dir))
     return quality.column_width_profile(tables)
 
 
@@ -317,7 +331,7 @@ def approx_revenue_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.heavy_returned_products(_capped(spark, data_dir))
+    return approx.heavy_returned_products(_returned_units(spark, data_dir))
 
 
 def sample_returns_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +402,7 @@ def price_elasticity_by_product(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def product_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = modeling.product_features(_sales(spark, data_dir), _capped(spark, data_dir))
+    features = modeling.product_features(_sales(spark, data_dir), _returned_units(spark, data_dir))
     return modeling.kmeans_segments(features, k=4, max_rounds=50)
 
 

@@ -7,7 +7,7 @@ every table is complete are they published into the bundle (each publish replace
 table of an earlier same-day bundle). A run stopped at any point and restarted
 republishes every table, so the bundle always ends up whole and from one run.
 
-The cleaned tables are written once and read back by the metrics, which cuts the
+The cleaned sales are written once and read back by the metrics, which cuts the
 lineage and keeps an executor loss from recomputing the cleaning.
 """
 
@@ -65,7 +65,7 @@ def cleaned_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def report_tables(cleaned: DataFrame, capped: DataFrame, stock: DataFrame) -> dict[str, DataFrame]:
-    """The five report metrics over cleaned tables."""
+    """The five report metrics over cleaned tables; ``capped`` may hold totals of capped returns."""
     rates = returns_metrics.product_return_rates(cleaned, capped)
     turnover = inventory.inventory_turnover(cleaned, stock)
     return {
@@ -126,8 +126,11 @@ def run_report(
 ) -> DataFrame:
     """Clean, compute the five metrics and publish them (plus ``extra`` tables)."""
     work = f"{out_dir.rstrip('/')}/_work/{uuid.uuid4().hex}"
-    cleaned = write_cleaned(spark, sales, returns, stock, work)
-    tables = report_tables(cleaned["sales"], cleaned["returns"], cleaned["inventory"])
+    cleaning.clean_sales(sales).write.parquet(f"{work}/sales")
+    cleaned = spark.read.parquet(f"{work}/sales")
+    valid = cleaning.valid_returns(returns)
+    returned = cleaning.capped_return_totals(cleaning.sales_linked_to_returns(cleaned, valid), valid)
+    tables = report_tables(cleaned, returned, cleaning.clean_stock(stock))
     tables.update(extra or {})
     result = publish_bundle(spark, tables, out_dir, run_date=run_date, file_format=file_format)
     _delete_own(spark, work)

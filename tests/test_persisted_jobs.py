@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import merging
 from shelfwise.plans import batches, jobs, report
-from shelfwise.sources import storage
+from shelfwise.sources import storage, uploads
 
 
 def _same(a, b):
@@ -80,3 +80,27 @@ def test_dated_batch_rerun_replaces(spark, small_dir, scratch):
     assert a == b and set(a) == {"sales", "returns", "inventory"}
     written = spark.read.parquet(f"{scratch}/sales").count()
     assert written == a["sales"][2]
+
+
+def upload_lines(spark, *data_lines):
+    """Lines of one made-up sales upload file."""
+    header = "sale_id,store_id,product_id,sale_date,quantity,unit_price,discount"
+    rows = [("dc01/20220103sales.csv", i + 1, line) for i, line in enumerate((header, *data_lines))]
+    return spark.createDataFrame(rows, "file_name string, line_no int, line string")
+
+
+def test_corrected_file_replaces_its_date(spark, scratch):
+    bad, good = (upload_lines(spark, f"TX1,S1,P1,{day},2,3.5,0") for day in ("2022-13-03", "2022-01-03"))
+    counts = []
+    for lines in (bad, good, bad):
+        row = batches.load_dated_batch(spark, lines, scratch).where("kind = 'sales'").first()
+        counts.append((row.rows_loaded, row.rows_rejected))
+    assert counts == [(0, 1), (1, 0), (0, 1)]
+
+
+def test_loading_one_kind_writes_typed_table_and_quarantine(spark, scratch):
+    lines = upload_lines(spark, "TX1,S1,P1,2022-01-03,2,3.5,0", "TX2,S1,P1,2022-01-03,many,3.5,0")
+    for _ in range(2):
+        loaded = batches.load_kind(spark, lines, uploads.SALES_KIND, scratch)
+        assert [(r.sale_id, r.quantity) for r in loaded.collect()] == [("TX1", 2.0)]
+        assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["bad_number"]

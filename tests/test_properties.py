@@ -74,6 +74,21 @@ def test_no_matched_return_exceeds_its_sale(spark, odd_dir):
     assert joined.where(F.col("return_quantity") > F.col("_most")).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_return_totals_equal_sums_over_pairs(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    cleaned = jobs.clean_sale_records(spark, data_dir)
+    imputed = jobs.impute_refunds(spark, data_dir)
+    by_day = []
+    for rows in (jobs.cap_returns(spark, data_dir), cleaning.capped_return_totals(cleaned, imputed)):
+        sums = rows.groupBy("product_id", "return_date").agg(F.sum("return_quantity"), F.sum("refund_amount"))
+        by_day.append({r[:2]: r[2:] for r in sums.collect()})
+    pairs, totals = by_day
+    assert pairs.keys() == totals.keys()
+    for key, sums in pairs.items():
+        assert totals[key] == pytest.approx(sums, rel=1e-9, abs=1e-6)
+
+
 def test_interpolation_keeps_counts_and_stays_between_anchors(spark, small_dir):
     stock = jobs.clean_stock_snapshots(spark, small_dir)
     daily = inventory.interpolate_daily_stock(stock)
