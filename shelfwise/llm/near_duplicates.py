@@ -109,7 +109,8 @@ def dealt(placed: DataFrame) -> DataFrame:
     for name, which in (("homes", F.col("own")), ("strays", ~F.col("own"))):
         texts, shingles = (F.sum(F.when(which, F.col(c)).otherwise(0)) for c in ("n", "shingles"))
         sizes.append(F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int").alias(name))
-    sized = placed.join(parts.groupBy("leader").agg(*sizes).where("strays > 0"), "leader")
+    # Stored, so that the join has its own shuffle and can split a leader with many classes.
+    sized = placed.join(stored(parts.groupBy("leader").agg(*sizes).where("strays > 0"), "sizes"), "leader")
     stray = F.col("component") != F.col("home")
     sized = sized.withColumn("block", F.pmod(F.xxhash64("class"), F.when(stray, F.col("strays")).otherwise(F.col("homes"))).cast("int"))
 
