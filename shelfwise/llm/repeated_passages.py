@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import with_text
+from shelfwise.llm.documents import stored, with_text
 from shelfwise.llm.text_arrays import WORD_BASE, Texts, mix, powers, run_hashes, slices, spans_as_strings, split_words, texts_of, word_hashes
 
 RUN, LONGEST, FEWEST_WORDS = 3, 16, 8
@@ -89,7 +89,8 @@ def later_runs(docs: DataFrame) -> DataFrame:
     runs = keyed.mapInArrow(hashing, "run long, doc_id long, row long, at int")
     place = F.struct("doc_id", "row", "at")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = runs.join(firsts.select("run", "first"), "run").where(place != F.col("first"))
+    # Stored, so that the join has its own shuffle and can split a run that many documents share.
+    later = runs.join(stored(firsts.select("run", "first"), "first_runs"), "run").where(place != F.col("first"))
     return later.groupBy("row").agg(F.collect_set("at").alias("runs"))
 
 
