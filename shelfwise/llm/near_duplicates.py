@@ -169,13 +169,14 @@ def linking(block: pa.Table) -> pa.Table:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``row``, ``n_shingles``, ``component`` and ``component_id`` for each row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read. Words are what stands
     between ASCII white space, A-Z in lower case. A text with fewer than five words has them all
     as its one shingle. Null texts and texts without words have none and are linked with
-    nothing. ``component_id`` is the smallest ``doc_id`` reachable over links. ``row`` is a hash
-    of ``doc_id`` and ``text``.
+    nothing. ``component_id`` is the smallest ``doc_id`` reachable over links. Different components
+    share it if their rows share a ``doc_id`` or have none; ``component`` tells them apart, and is
+    null for texts without words. ``row`` is a hash of ``doc_id`` and ``text``.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     signed = keyed.mapInArrow(signing, "doc_id long, row long, n_shingles long, class long, signature array<int>")
@@ -218,9 +219,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = connected_components(links, "components").select(F.col("node").alias("class"), "component")
     members = firsts.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    of_class = members.join(smallest, "component").select("class", "component_id")
-    found = signed.where("n_shingles > 0").join(of_class, "class").select("doc_id", "row", "n_shingles", "component_id")
-    return found.union(signed.where("n_shingles = 0").select("doc_id", "row", "n_shingles", F.col("doc_id").alias("component_id")))
+    of_class = members.join(smallest, "component").select("class", "component", "component_id")
+    found = signed.where("n_shingles > 0").join(of_class, "class").select("doc_id", "row", "n_shingles", "component", "component_id")
+    alone = [F.lit(None).cast("long").alias("component"), F.col("doc_id").alias("component_id")]
+    return found.union(signed.where("n_shingles = 0").select("doc_id", "row", "n_shingles", *alone))
 
 
 def component_report(docs: DataFrame) -> DataFrame:
@@ -231,11 +233,12 @@ def component_report(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that are the first of their component.
 
-    Of rows that share the smallest ``doc_id``, one stays; of rows without text, all stay.
+    Of a component's rows that share its smallest ``doc_id``, or all have none, one stays; of rows
+    without text, all stay.
     """
     found = near_duplicates(docs)
     keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("n_shingles") > 0))
-    keep = keep.groupBy("component_id").agg(F.min("row").alias("row")).select("row").distinct()
+    keep = keep.groupBy("component").agg(F.min("row").alias("row")).select("row")
     rows = docs.select(F.struct("*").alias("whole"), F.xxhash64("doc_id", "text").alias("row"))
     copies = rows.join(keep, "row").dropDuplicates(["row"])
     empty = found.where("n_shingles = 0").select("row").distinct()
