@@ -4,8 +4,8 @@ Strong patterns (a value assigned to a secret's name, an access identifier, a lo
 hexadecimal digits) count by themselves. Bare values and endpoints are weak: text is full of
 them. They count only if a complementary part of a credential stands within ``reach``
 characters. That is an interval join: parts are put into bins of ``reach`` characters, and a
-weak part meets the strong ones of its own and the neighbouring bins. A bin holds few parts,
-as each takes 16 characters or so, however often a document repeats them.
+weak part meets the strong ones that start or end in its own or the neighbouring bins. A bin
+holds few parts, as each takes 16 characters or so, however often a document repeats them.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     weak_parts = some.select("key_a", "key_b", F.explode("weak").alias("part")).distinct()
     weak_parts = weak_parts.withColumn("bin", F.explode(F.sequence(bin_of(F.col("part.start")) - 1, bin_of(F.col("part.end")) + 1)))
     strong_parts = some.select("key_a", "key_b", F.explode("strong").alias("other")).distinct()
-    strong_parts = strong_parts.withColumn("bin", bin_of(F.col("other.start")))
+    strong_parts = strong_parts.withColumn("bin", F.explode(F.array_distinct(F.array(bin_of(F.col("other.start")), bin_of(F.col("other.end"))))))
     near = (F.col("other.start") - F.col("part.end") <= reach) & (F.col("part.start") - F.col("other.end") <= reach)
     apart = (F.col("other.end") <= F.col("part.start")) | (F.col("part.end") <= F.col("other.start"))
     linked = weak_parts.join(strong_parts, ["key_a", "key_b", "bin"]).where(near & apart)
