@@ -3,7 +3,8 @@
 A sentence ends at a full stop, exclamation or question mark, or at a line break. Long ones are
 cut into pieces at words whose hash is the least among their neighbours, so equal passages get
 equal cuts whatever stands before them. From each piece on, a run of three whole sentences, or
-of 24 words if those come first, is hashed and joined over the whole corpus. All pieces of a run
+of 24 words if those come first, is hashed and joined over the whole corpus. A run of fewer than
+eight words would be too common to count, so it goes on until it has eight. All pieces of a run
 that stood somewhere before are removed; its first place, by ``doc_id`` and then position, is
 kept.
 """
@@ -74,7 +75,7 @@ def run_ends(found: Pieces) -> np.ndarray:
     inside = np.append(False, sentence[1:] == sentence[:-1])
     whole = np.searchsorted(np.append(sentence, sentence[-1] + 1), sentence + RUN + inside)
     enough = np.searchsorted(found.words, found.words[:-1] + ENOUGH_WORDS)
-    return np.minimum(whole, enough)
+    return np.maximum(np.minimum(whole, enough), np.searchsorted(found.words, found.words[:-1] + FEWEST_WORDS))
 
 
 def hashing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,6 @@ def hashing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = run_ends(found)
         text = np.repeat(np.arange(batch.num_rows), np.diff(found.bounds))
         firsts = np.flatnonzero(ends <= found.bounds[1:][text])
-        firsts = firsts[found.words[ends[firsts]] - found.words[firsts] >= FEWEST_WORDS]
         text, n = text[firsts], len(found.hashes)
         before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * powers(WORD_BASE, n)[:n])])
         start = found.words[firsts]
@@ -137,7 +137,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; further columns stay in ``row``. Null texts stay null
     and, like empty ones, have no sentences; pieces of long sentences count as sentences. Rows
-    equal in ``doc_id`` and ``text`` count as one document and are cut alike. Runs of fewer than eight words are too common to count.
+    equal in ``doc_id`` and ``text`` count as one document and are cut alike.
     """
     rows = docs.select(F.struct("*").alias("whole"), F.xxhash64("doc_id", "text").alias("row"))
     found = rows.join(later_runs(docs), "row", "left")
