@@ -10,7 +10,9 @@ Most text repeats nowhere, so only stretches that may repeat are sorted. Every w
 ``length`` bytes is named by the least hash among its 24-byte strings. Equal windows have equal
 names. Neighbouring windows of one name form a stretch, and stretches whose name occurs once in
 the corpus are dropped. Of equal stretches only the first is sorted; the others are copies
-throughout. What is left is sorted in blocks of whole names.
+throughout. What is left is sorted in blocks of whole names. A line that many documents share
+between different neighbours gives one name a stretch for each of them; the windows of names
+with more than ``NAME_BYTES`` are hashed whole and joined with their first places instead.
 """
 
 from __future__ import annotations
@@ -27,21 +29,21 @@ from shelfwise.llm.documents import stored
 from shelfwise.llm.text_arrays import BYTE_CODES, LETTER_BASE, mix, powers, segment_reduce, slices, texts_of
 
 GRAM = 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES, NAME_BYTES = 4 << 20, 64 << 10
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each place on, built by joining runs of doubled size."""
+def grams(data: np.ndarray, width: int = GRAM) -> np.ndarray:
+    """Hash of the ``width`` bytes from each place on, built by joining runs of doubled size."""
     sizes = {1: BYTE_CODES[data]}
     size = 1
-    while 2 * size <= GRAM:
+    while 2 * size <= width:
         h = sizes[size]
         sizes[2 * size] = h[: max(len(h) - size, 0)] + h[size:] * LETTER_BASE ** np.uint64(size)
         size *= 2
     h, done = sizes[size], size
-    while done < GRAM:
+    while done < width:
         size //= 2
-        if done + size <= GRAM:
+        if done + size <= width:
             n = max(len(data) - done - size + 1, 0)
             h = h[:n] + sizes[size][done : done + n] * LETTER_BASE ** np.uint64(done)
             done += size
@@ -111,7 +113,8 @@ def flat_structs(column: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def digesting(length: int, with_bytes: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stretches with a hash of their bytes, or with the bytes themselves."""
+    """Stretches with a hash of their bytes, or with the bytes themselves and whether their name is ``wide``."""
+    last = "wide" if with_bytes else "times"
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 20):
@@ -130,8 +133,8 @@ def digesting(length: int, with_bytes: bool) -> Callable[[Iterator[pa.RecordBatc
                 content = pa.array(mix(segment_reduce(np.add, codes, bounds) + sizes.astype(np.uint64)).view(np.int64))
             at = pa.array(text)
             yield pa.record_batch(
-                [found.field("name"), content, batch.column("doc_id").take(at), batch.column("row").take(at), found.field("start"), found.field("windows"), found.field("times")],
-                names=["name", "content", "doc_id", "row", "start", "windows", "times"],
+                [found.field("name"), content, batch.column("doc_id").take(at), batch.column("row").take(at), found.field("start"), found.field("windows"), found.field(last)],
+                names=["name", "content", "doc_id", "row", "start", "windows", last],
             )
 
     return digest
@@ -244,6 +247,26 @@ def sorting(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return sort
 
 
+def hashing(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of each window of the stretches, with its place."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            windows = batch.column("windows").to_numpy()
+            hashes = grams(np.frombuffer(b"".join(batch.column("content").to_pylist()), np.uint8), length)
+            stretch = np.repeat(np.arange(len(windows)), windows)
+            inside = np.arange(len(stretch)) - (np.cumsum(windows) - windows)[stretch]
+            begin = np.cumsum(windows + length - 1) - (windows + length - 1)
+            at = pa.array(stretch)
+            yield pa.record_batch(
+                [pa.array(hashes[begin[stretch] + inside].view(np.int64)), batch.column("doc_id").take(at), batch.column("row").take(at), pa.array(batch.column("start").to_numpy()[stretch] + inside)],
+                names=["window", "doc_id", "row", "start"],
+            )
+
+    return hash_windows
+
+
 def cutting(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bytes kept of each text; ``copy`` tells that an equal text stood earlier."""
@@ -271,8 +294,18 @@ def cutting(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return cut
 
 
-PARTS = "array<struct<name:bigint,start:bigint,windows:bigint,times:bigint>>"
-STRETCH = "name long, content {}, doc_id long, row long, start long, windows long, times long"
+PARTS = "array<struct<name:bigint,start:bigint,windows:bigint,wide:boolean>>"
+STRETCH = "name long, content {}, doc_id long, row long, start long, windows long, {}"
+
+
+def later_windows(stretches: DataFrame, length: int) -> DataFrame:
+    """The windows of ``stretches`` that also start at an earlier place, as runs of one."""
+    windows = stretches.mapInArrow(hashing(length), "window long, doc_id long, row long, start long")
+    place = F.struct("doc_id", "row", "start")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    # Stored, so that the join has its own shuffle and can split a window that many stretches share.
+    later = windows.join(stored(firsts.select("window", "first"), "first_windows"), "window").where(place != F.col("first"))
+    return later.select("row", "start", F.lit(1).cast("long").alias("windows"))
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -293,22 +326,26 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     named = rows.select("row", "text").mapInArrow(naming(length), "name long, row long, start long, windows long, times long")
     repeated = named.groupBy("name").agg(F.sum("times").alias("all")).where("all > 1").select("name")
-    parts = named.join(repeated, "name").groupBy("row").agg(F.collect_set(F.struct("name", "start", "windows", "times")).alias("parts"))
+    # Stored, like other sides of joins below, so that these can split a name that many documents share.
+    parts = named.join(stored(repeated, "repeated_names"), "name").groupBy("row").agg(F.collect_set(F.struct("name", "start", "windows", "times")).alias("parts"))
     parts = parts.join(copies, "row", "left_anti")
     live = stored(rows.select("doc_id", "row", "text").join(parts, "row").dropDuplicates(["row"]), "repeating_texts")
 
     place = F.struct("doc_id", "row", "start")
-    hashed = stored(live.mapInArrow(digesting(length, False), STRETCH.format("long")), "stretches")
+    hashed = stored(live.mapInArrow(digesting(length, False), STRETCH.format("long", "times long")), "stretches")
     first = hashed.groupBy("name", "content").agg(F.min(F.struct("doc_id", "row", "start", "windows", "times")).alias("first"))
+    first = stored(first, "first_stretches")
     later = hashed.join(first, ["name", "content"]).where(place != F.struct("first.doc_id", "first.row", "first.start"))
-    several = first.groupBy("name").agg(F.sum("first.times").alias("all")).where("all > 1").select("name")
-    sorted_parts = first.join(several, "name").select("first.row", F.struct("name", "first.start", "first.windows", "first.times").alias("part"))
-    sorted_parts = sorted_parts.groupBy("row").agg(F.collect_list("part").cast(PARTS).alias("parts"))
+    wide = (F.sum(F.col("first.windows") + length) > NAME_BYTES).alias("wide")
+    several = first.groupBy("name").agg(F.sum("first.times").alias("all"), wide).where("all > 1").select("name", "wide")
+    several = first.join(stored(several, "names"), "name").select("first.row", F.struct("name", "first.start", "first.windows", "wide").alias("part"))
+    sorted_parts = several.groupBy("row").agg(F.collect_list("part").cast(PARTS).alias("parts"))
     contents = live.drop("parts").join(sorted_parts, "row").select("doc_id", "row", "text", "parts")
-    contents = contents.mapInArrow(digesting(length, True), STRETCH.format("binary"))
-    blocks = contents.repartition("name").sortWithinPartitions("name")
+    contents = stored(contents.mapInArrow(digesting(length, True), STRETCH.format("binary", "wide boolean")), "contents")
+    blocks = contents.where("not wide").repartition("name").sortWithinPartitions("name")
     copied = blocks.mapInArrow(sorting(length), "row long, start long, windows long")
 
+    copied = copied.union(later_windows(contents.where("wide"), length))
     found = copied.union(later.select("row", "start", "windows")).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
     marks = found.join(copies.withColumn("copy", F.lit(True)), "row", "full")
     marked = rows.select("doc_id", "row", "text").join(marks, "row", "left").select("doc_id", "text", "parts", F.coalesce("copy", F.lit(False)).alias("copy"))
