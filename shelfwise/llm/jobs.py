@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, near_duplicates, near_vectors, packing, repeated_bytes, repeated_passages, secrets, token_counts, toxicity
+from shelfwise.llm import (
+    bpe, infilling, near_duplicates, near_vectors, packing, quality, repeated_bytes, repeated_passages, secrets, token_counts, toxicity,
+)
 from shelfwise.llm.documents import keep_batches_small
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -45,6 +47,17 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(read(spark, data_dir, "documents"), spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels; its length is metadata."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return quality.quality_scores(read(spark, data_dir, "documents"), labels, metadata=["n_chars"])
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of it and of the text restored from it."""
+    return infilling.infilling_digests(read(spark, data_dir, "documents"))
+
+
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings of one label with a cosine of 0.98 or more."""
     return near_vectors.near_vectors(read(spark, data_dir, "embeddings"))
