@@ -29,7 +29,9 @@ from shelfwise.llm.documents import stored
 from shelfwise.llm.text_arrays import BYTE_CODES, LETTER_BASE, mix, powers, segment_reduce, slices, texts_of
 
 GRAM = 24
-BLOCK_BYTES, NAME_BYTES = 4 << 20, 64 << 10
+BLOCK_BYTES, NAME_BYTES = 1 << 20, 64 << 10
+#: Text bytes worked on at once; the arrays made for them take some sixty times as much.
+SLICE = 1 << 20
 
 
 def grams(data: np.ndarray, width: int = GRAM) -> np.ndarray:
@@ -93,7 +95,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
 
 def naming(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             texts = texts_of(batch.column("text"))
             names, starts, windows, times = stretches(texts.data, texts.bounds, length)
             text = np.searchsorted(texts.bounds, starts, "right") - 1
@@ -117,7 +119,7 @@ def digesting(length: int, with_bytes: bool) -> Callable[[Iterator[pa.RecordBatc
     last = "wide" if with_bytes else "times"
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=1 << 20):
+        for batch in slices(batches, most=SLICE):
             texts = texts_of(batch.column("text"))
             text, starts, found = flat_structs(batch.column("parts"), texts.bounds)
             sizes = found.field("windows").to_numpy() + length - 1
@@ -270,7 +272,7 @@ def hashing(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def cutting(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bytes kept of each text; ``copy`` tells that an equal text stood earlier."""
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             texts = texts_of(batch.column("text"))
             text, starts, found = flat_structs(batch.column("parts"), texts.bounds)
             change = np.zeros(len(texts.data) + 1, np.int64)
