@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text_arrays import LOWER, Texts, segment_reduce, slices, split_words, texts_of
 
 TABLE_BITS = 20
+#: Text bytes scored at once; the arrays made for them take some thirty times as much.
+SLICE = 1 << 20
 SKIP_COST = 0.6
 STEPS = [(1, 1), (1, 2), (2, 1), (2, 2)]
 PUNCTUATION = ".,;:!?\"'()[]"
@@ -145,7 +147,7 @@ def calibrate(model: Model, margins: np.ndarray, toxic: np.ndarray) -> Model:
 
 def scoring(model: Model, how: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             values = pa.array(getattr(model, how)(batch.column("text")))
             yield pa.record_batch([batch.column(0), values], names=[batch.schema.names[0], "score"])
 
@@ -211,7 +213,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Da
         return docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             yield batch.filter(pa.array(model.scores(batch.column("text")) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
