@@ -62,27 +62,48 @@ def as_text(bits: Column) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(bits[w]), 16, "0") for w in range(WORDS)]))
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """All pairs of distinct fingerprints that differ in at most ``radius`` bits.
+BLOCK_BITS = 16
+BLOCKS = BITS // BLOCK_BITS
 
-    ``prints`` needs ``bits``; equal fingerprints count once, so copies make no pairs, and null
-    ones are left out. The bits are cut into ``radius + 1`` blocks. Two fingerprints within the
-    radius agree in at least one block, so one table for each block, with that block moved to
-    the front as its key, finds every pair. Returns ``bits_a``, ``bits_b`` and ``distance``.
+
+def near_fingerprints(prints: DataFrame, queries: DataFrame | None = None, radius: int = 6) -> DataFrame:
+    """All pairs of a fingerprint in ``queries`` and one in ``prints`` that differ in at most ``radius`` bits.
+
+    Both need ``bits``; equal fingerprints count once, and null ones are left out. Returns ``bits_a``
+    (of the queries), ``bits_b`` and ``distance``, equal fingerprints included. Without ``queries``,
+    all of ``prints`` are compared with each other and each pair comes out once.
+
+    The bits are cut into eight blocks. Two fingerprints within the radius agree in at least two of
+    them, so one table for each two blocks, with these as its key, finds every pair. A pair that
+    several tables find is taken from the first.
     """
-    if not 0 <= radius < 16:
-        raise ValueError("radius must be 0 to 15")
-    blocks = radius + 1
-    distinct = prints.where(F.col("bits").isNotNull()).select("bits").distinct()
-    digits = F.concat(*[F.lpad(F.bin(F.col("bits")[w]), 64, "0") for w in range(WORDS)])
-    edges = [BITS * b // blocks for b in range(blocks + 1)]
-    keys = F.array(*[F.substring(digits, a + 1, b - a) for a, b in zip(edges, edges[1:])])
-    table = distinct.select("bits", F.posexplode(keys).alias("block", "key"))
-    left, right = (table.withColumnRenamed("bits", f"bits_{side}") for side in "ab")
-    before = F.lit(False)
-    for w in reversed(range(WORDS)):
-        a, b = F.col("bits_a")[w], F.col("bits_b")[w]
-        before = (a < b) | ((a == b) & before)
-    distance = hamming(F.col("bits_a"), F.col("bits_b"))
-    pairs = left.join(right, ["block", "key"]).where(before & (distance <= radius))
-    return pairs.select("bits_a", "bits_b", distance.alias("distance")).distinct()
+    if not 0 <= radius <= BLOCKS - 2:
+        raise ValueError(f"radius must be 0 to {BLOCKS - 2}")
+
+    def block(bits: Column, b: int) -> Column:
+        return F.shiftrightunsigned(bits[b // 4], b % 4 * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long"))
+
+    places = [(i, j) for j in range(BLOCKS) for i in range(j)]
+
+    def tables(rows: DataFrame, name: str) -> DataFrame:
+        keys = [
+            F.shiftleft(F.lit(n).cast("long"), 2 * BLOCK_BITS) + F.shiftleft(block(F.col("bits"), i), BLOCK_BITS) + block(F.col("bits"), j)
+            for n, (i, j) in enumerate(places)
+        ]
+        return rows.where("bits is not null").select("bits").distinct().select(F.col("bits").alias(name), F.explode(F.array(*keys)).alias("key"))
+
+    a, b = F.col("bits_a"), F.col("bits_b")
+    distance = hamming(a, b)
+    same = [block(a, i) == block(b, i) for i in range(BLOCKS)]
+    first = reduce(lambda chain, n: chain.when(same[places[n][0]] & same[places[n][1]], n), range(1, len(places)), F.when(same[0] & same[1], 0))
+    pairs = tables(prints if queries is None else queries, "bits_a").join(tables(prints, "bits_b"), "key")
+    once = (a[0] < b[0]) | ((a[0] == b[0]) & (a[1] < b[1])) if queries is None else F.lit(True)
+    near = pairs.where(once & (distance <= radius)).where(F.shiftright("key", 2 * BLOCK_BITS) == first)
+    return near.select("bits_a", "bits_b", distance.alias("distance"))
+
+
+def count_near(prints: DataFrame, queries: DataFrame, radius: int = 6) -> DataFrame:
+    """For each fingerprint in ``queries`` (``bits``), the number of rows of ``prints`` within ``radius`` as ``near``."""
+    rows = prints.groupBy(F.col("bits").alias("bits_b")).agg(F.count(F.lit(1)).alias("rows"))
+    pairs = near_fingerprints(prints, queries, radius).join(rows, "bits_b")
+    return pairs.groupBy(F.col("bits_a").alias("bits")).agg(F.sum("rows").alias("near"))
