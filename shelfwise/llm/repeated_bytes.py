@@ -29,7 +29,7 @@ from shelfwise.llm.documents import stored
 from shelfwise.llm.text_arrays import BYTE_CODES, LETTER_BASE, mix, powers, segment_reduce, slices, texts_of
 
 GRAM = 24
-BLOCK_BYTES, NAME_BYTES = 1 << 20, 64 << 10
+BLOCK_BYTES, NAME_BYTES = 1 << 20, 512 << 10
 #: Text bytes worked on at once; the arrays made for them take some sixty times as much.
 SLICE = 1 << 20
 
