@@ -2,9 +2,8 @@
 net sales and loading the upload files of one date.
 
 Every write goes to a folder given by the caller. Re-running any of these with the same
-input leaves the same tables: merges replace whole batch partitions (dynamic partition
-overwrite), and the incremental table advances only through commit markers that are
-created once and never rewritten.
+input leaves the same tables: merges replace whole batches and rewrite only the buckets these
+touch, and tables advance only through commit files that are created once and never rewritten.
 """
 
 from __future__ import annotations
@@ -12,44 +11,62 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import merging
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.sales_metrics import daily_net_sales
 from shelfwise.sources import storage, uploads
+from shelfwise.sources.snapshots import Snapshots, Table, write_table
 
 
-def upsert_batches(state: DataFrame, path: str) -> None:
-    """Write ``state`` partitioned by ``batch_date``, replacing only the batches it holds.
+def merge_buckets(
+    spark: SparkSession, incoming: DataFrame, last: Mapping[str, Table], rule: merging.Merge, path: str
+) -> dict[str, Table]:
+    """Merge upload batches into the tables ``state`` and ``current`` of ``last``, bucket by bucket.
 
-    Rows are clustered by batch before writing so each batch lands in few files; the
-    rebalance lets adaptive execution split a batch that holds a large share of rows.
+    The state holds a row for each line and batch, the current table one for each line. A batch
+    that was merged before is replaced. Only buckets that hold rows of the incoming batches, now
+    or before, are read and written anew, under ``path``; a table of batch dates for each bucket
+    tells which. Buckets and dates are bounded by the calendar and the number of buckets.
     """
-    (
-        state.hint("rebalance", "batch_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(path)
-    )
-
-
-def merge_batches(
-    spark: SparkSession,
-    incoming: DataFrame,
-    folder: str,
-    to_state: Callable[[DataFrame], DataFrame],
-    to_current: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge ``incoming`` batches into the state under ``folder`` and publish the current table."""
-    state = to_state(incoming)
-    upsert_batches(state, f"{folder}/state")
-    merged = spark.read.schema(state.schema).parquet(f"{folder}/state")
-    to_current(merged).write.mode("overwrite").parquet(f"{folder}/current")
-    return spark.read.parquet(f"{folder}/current")
+    bucketed = incoming.withColumn("bucket", rule.bucket.cast("string"))
+    arriving = bucketed.groupBy("bucket").agg(F.collect_set(F.col("batch_date").cast("string")).alias("dates")).collect()
+    dates = sorted({d for r in arriving for d in r["dates"]})
+    state, held = last.get("state"), {}
+    if state is not None:
+        held = {r["bucket"]: set(r["dates"]) for r in last["batches"].read(spark).collect()}
+    touched = {r["bucket"] for r in arriving} | {b for b, known in held.items() if known & set(dates)}
+    rows = rule.to_state(incoming)
+    if state is not None and touched & set(state.buckets):
+        kept = state.read(spark, touched).where(F.col("batch_date").isNull() | ~F.col("batch_date").cast("string").isin(dates))
+        rows = rows.unionByName(kept)
+    for b in touched:
+        held[b] = held.get(b, set()) - set(dates)
+    for r in arriving:
+        held[r["bucket"]] |= set(r["dates"])
+
+    def write(df: DataFrame, name: str) -> Table:
+        named = df.withColumn("bucket", rule.bucket.cast("string"))
+        named.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{name}")
+        before = last[name].buckets if name in last else {}
+        written = {n.removeprefix("bucket="): f"{path}/{name}/{n}" for n in storage.list_names(spark, f"{path}/{name}") if n.startswith("bucket=")}
+        return Table(df.schema.json(), {b: p for b, p in before.items() if b not in touched} | written)
+
+    state = write(rows, "state")
+    current = write(rule.to_current(state.read(spark, touched)), "current")
+    known = spark.createDataFrame([(b, sorted(d)) for b, d in held.items()], "bucket string, dates array<string>")
+    return {"state": state, "current": current, "batches": write_table(known.coalesce(1), f"{path}/batches")}
+
+
+def merge_batches(spark: SparkSession, incoming: DataFrame, folder: str, rule: merging.Merge) -> DataFrame:
+    """Merge ``incoming`` batches into the tables under ``folder`` and return the current table."""
+    tables = Snapshots(spark, folder)
+    last = tables.latest()
+    return tables.commit(last, merge_buckets(spark, incoming, last.tables, rule, tables.run_folder())).tables["current"].read(spark)
 
 
 def add_sale_batches(
@@ -99,15 +116,25 @@ def add_sale_batches(
     return spark.read.parquet(table)
 
 
+def stored_rows(df: DataFrame, folder: str) -> DataFrame:
+    """The rows written to a new folder under ``folder`` and read back, for use in several tables."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_kind(spark: SparkSession, lines: DataFrame, kind: uploads.Kind, folder: str) -> DataFrame:
     """Write the typed rows of one kind of upload file to ``<folder>/<kind>`` and its rejected
     lines, with their reasons, to ``<folder>/quarantine``. A rerun replaces both. Returns the
     typed table. The lines are parsed once for both tables."""
-    parsed = uploads.parse_kind(lines, kind).persist()
-    typed = uploads.loadable(parsed, kind)
-    typed.write.mode("overwrite").parquet(f"{folder}/{kind.name}")
-    uploads.rejected(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    parsed.unpersist()
+    split = uploads.split_lines(lines).where(F.col("kind") == kind.name).persist()
+    try:
+        typed = uploads.load_split(split, kind)
+        typed.write.mode("overwrite").parquet(f"{folder}/{kind.name}")
+        rejected = uploads.reject_split(split).select("file_name", "line_no", "line", "reason")
+        rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    finally:
+        split.unpersist()
     return spark.read.schema(typed.schema).parquet(f"{folder}/{kind.name}")
 
 
@@ -132,12 +159,13 @@ def load_dated_batch(
     """
     day = batch_date or latest_batch_date(lines)
     dated = uploads.with_file_info(lines).where(F.col("batch_date") == F.lit(day)).select("file_name", "line_no", "line")
+    split = stored_rows(uploads.split_lines(dated), f"{folder}/_lines")
     schemas = {}
     for kind in uploads.KINDS.values():
-        typed = uploads.load_files(dated, kind)
+        typed = uploads.load_split(split, kind)
         schemas[kind.name] = typed.schema
         replace_date(typed, f"{folder}/{kind.name}", day)
-    rejected = uploads.with_file_info(uploads.quarantine(dated))
+    rejected = uploads.with_file_info(uploads.reject_split(split).select("file_name", "line_no", "line", "reason"))
     schemas["quarantine"] = rejected.schema
     replace_date(rejected, f"{folder}/quarantine", day)
 

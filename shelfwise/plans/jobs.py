@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import two_decimals_text
 from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, returns_metrics, sales_metrics
-from shelfwise.plans import batches, report
+from shelfwise.plans import batches, refresh, report
 from shelfwise.runtime import job_folder
 from shelfwise.sources import uploads
 from shelfwise.sources.tables import RETURNS, SALES, STOCK, STORES, UPLOADS, read_table
@@ -257,6 +257,10 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.quarantine(_lines(spark, data_dir))
 
 
+def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.recover_dates(_lines(spark, data_dir))
+
+
 def batch_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.manifest(_lines(spark, data_dir))
 
@@ -343,23 +347,17 @@ def sample_returns_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sale_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "merge_sale_batches", data_dir)
-    return batches.merge_batches(
-        spark, read_table(spark, data_dir, SALES), folder, merging.sale_batch_state, merging.current_sales
-    )
+    return batches.merge_batches(spark, read_table(spark, data_dir, SALES), folder, merging.sale_merge())
 
 
 def merge_return_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "merge_return_batches", data_dir)
-    return batches.merge_batches(
-        spark, read_table(spark, data_dir, RETURNS), folder, merging.return_batch_state, merging.current_returns
-    )
+    return batches.merge_batches(spark, read_table(spark, data_dir, RETURNS), folder, merging.return_merge())
 
 
 def merge_stock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "merge_stock_corrections", data_dir)
-    return batches.merge_batches(
-        spark, read_table(spark, data_dir, STOCK), folder, merging.stock_batch_state, merging.current_stock
-    )
+    return batches.merge_batches(spark, read_table(spark, data_dir, STOCK), folder, merging.stock_merge())
 
 
 def incremental_daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,11 +380,17 @@ def retail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.run_report(spark, *landed, folder)
 
 
+def refresh_current_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "refresh_current_report", data_dir)
+    return refresh.refresh_report(spark, *[read_table(spark, data_dir, t) for t in (SALES, RETURNS, STOCK)], folder)
+
+
 def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "ingest_and_report", data_dir)
-    lines = _lines(spark, data_dir)
-    typed = [uploads.load_files(lines, k) for k in (uploads.SALES_KIND, uploads.RETURNS_KIND, uploads.STOCK_KIND)]
-    return report.run_report(spark, *typed, folder, extra={"quarantine": uploads.quarantine(lines)})
+    split = batches.stored_rows(uploads.split_lines(_lines(spark, data_dir)), f"{folder}/_lines")
+    typed = [uploads.load_split(split, k) for k in (uploads.SALES_KIND, uploads.RETURNS_KIND, uploads.STOCK_KIND)]
+    rejected = uploads.reject_split(split).select("file_name", "line_no", "line", "reason")
+    return report.run_report(spark, *typed, folder, extra={"quarantine": rejected})
 
 
 def format_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@ publish them together as one run-dated bundle of tables.
 
 The bundle is ``<out>/<prefix>_<yyyyMMdd>/<table>/`` with the run date, not a date
 from the data. All tables are first written to a staging folder of the run; only when
-every table is complete are they published into the bundle (each publish replaces that
-table of an earlier same-day bundle). A run stopped at any point and restarted
-republishes every table, so the bundle always ends up whole and from one run.
+every table is complete is the whole folder moved into place, and an earlier bundle of the
+same day aside. So a bundle is always from one run, wherever a run is stopped.
 
 The cleaned sales are written once and read back by the metrics, which cuts the
 lineage and keeps an executor loss from recomputing the cleaning.
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import format_measures
 from shelfwise.operators import cleaning, inventory, returns_metrics, sales_metrics
+from shelfwise.sources import storage
 
 REPORT_PREFIX = "retail_report"
 REPORT_TABLES = (
@@ -77,7 +77,7 @@ def report_tables(cleaned: DataFrame, capped: DataFrame, stock: DataFrame) -> di
     }
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,20 +100,29 @@ def publish_bundle(
     day = run_date or dt.date.today()
     bundle = f"{out_dir.rstrip('/')}/{prefix}_{day:%Y%m%d}"
     staging = f"{out_dir.rstrip('/')}/_staging/{prefix}_{day:%Y%m%d}_{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{staging}/{name}")
     counts = []
-    for name in tables:
-        staged = spark.read.parquet(f"{staging}/{name}")
+    for name, df in tables.items():
         if file_format == "csv":
-            format_measures(staged).write.mode("overwrite").option("header", True).csv(f"{bundle}/{name}")
+            format_measures(df).write.option("header", True).csv(f"{staging}/{name}")
+            written = spark.read.schema(format_measures(df).schema).option("header", True).option("multiLine", True).csv(f"{staging}/{name}")
         else:
-            staged.write.mode("overwrite").parquet(f"{bundle}/{name}")
-        counts.append((name, spark.read.parquet(f"{staging}/{name}").count()))
-    _delete_own(spark, staging)
+            df.write.parquet(f"{staging}/{name}")
+            written = spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+        counts.append((name, written.count()))
+    storage.put_in_place(spark, staging, bundle)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def clean_and_report(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The five report metrics over landed or merged tables; the cleaned sales are written under ``work``."""
+    cleaned = cleaning.clean_sales(sales)
+    cleaned.write.parquet(f"{work}/sales")
+    cleaned = spark.read.schema(cleaned.schema).parquet(f"{work}/sales")
+    valid = cleaning.valid_returns(returns)
+    returned = cleaning.capped_return_totals(cleaning.sales_linked_to_returns(cleaned, valid), valid)
+    return report_tables(cleaned, returned, cleaning.clean_stock(stock))
+
+
 def run_report(
     spark: SparkSession,
     sales: DataFrame,
@@ -126,12 +135,8 @@ def run_report(
 ) -> DataFrame:
     """Clean, compute the five metrics and publish them (plus ``extra`` tables)."""
     work = f"{out_dir.rstrip('/')}/_work/{uuid.uuid4().hex}"
-    cleaning.clean_sales(sales).write.parquet(f"{work}/sales")
-    cleaned = spark.read.parquet(f"{work}/sales")
-    valid = cleaning.valid_returns(returns)
-    returned = cleaning.capped_return_totals(cleaning.sales_linked_to_returns(cleaned, valid), valid)
-    tables = report_tables(cleaned, returned, cleaning.clean_stock(stock))
+    tables = clean_and_report(spark, sales, returns, stock, work)
     tables.update(extra or {})
     result = publish_bundle(spark, tables, out_dir, run_date=run_date, file_format=file_format)
-    _delete_own(spark, work)
+    delete_own(spark, work)
     return result

@@ -3,6 +3,8 @@ through the Hadoop FileSystem API of the session, for commit markers and listing
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def put_in_place(spark: SparkSession, made: str, path: str) -> None:
+    """Move a finished folder to ``path``. A folder that is there already goes to ``_replaced`` beside it.
+
+    If the second move fails, the old folder comes back.
+    """
+    fs, target = _fs(spark, path)
+    _, source = _fs(spark, made)
+    _, aside = _fs(spark, f"{target.getParent()}/_replaced/{target.getName()}-{uuid.uuid4().hex}")
+    fs.mkdirs(target.getParent())
+    replaced = bool(fs.exists(target))
+    if replaced:
+        fs.mkdirs(aside.getParent())
+        fs.rename(target, aside)
+    if not fs.rename(source, target):
+        if replaced:
+            fs.rename(aside, target)
+        raise OSError(f"could not move {made} to {path}")

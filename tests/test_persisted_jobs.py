@@ -6,11 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merging
-from shelfwise.plans import batches, jobs, report
+from shelfwise.plans import batches, jobs, refresh, report
 from shelfwise.sources import storage, uploads
+from shelfwise.sources.snapshots import Snapshots, write_table
+
+from .compare import assert_same_rows
 
 
 def _same(a, b):
@@ -22,10 +26,10 @@ def test_merge_batches_idempotent_and_order_free(spark, odd_dir, scratch):
     dates = sorted(r[0] for r in sales.select("batch_date").distinct().collect())
     late, early = sales.where(F.col("batch_date") >= dates[len(dates) // 2]), sales.where(F.col("batch_date") < dates[len(dates) // 2])
     one = f"{scratch}/one"
-    batches.merge_batches(spark, late, one, merging.sale_batch_state, merging.current_sales)
-    batches.merge_batches(spark, early, one, merging.sale_batch_state, merging.current_sales)
-    again = batches.merge_batches(spark, early, one, merging.sale_batch_state, merging.current_sales)
-    whole = batches.merge_batches(spark, sales, f"{scratch}/two", merging.sale_batch_state, merging.current_sales)
+    batches.merge_batches(spark, late, one, merging.sale_merge())
+    batches.merge_batches(spark, early, one, merging.sale_merge())
+    again = batches.merge_batches(spark, early, one, merging.sale_merge())
+    whole = batches.merge_batches(spark, sales, f"{scratch}/two", merging.sale_merge())
     assert _same(again, whole)
     assert whole.agg(F.sum("copies")).first()[0] == sales.count()
 
@@ -37,7 +41,7 @@ def test_stock_corrections_keep_latest(spark, scratch):
             ("S1", "P2", D("2022-01-02"), None, D("2022-01-03"))]
     stock = spark.createDataFrame(rows, "store_id string, product_id string, date date, stock_on_hand double, batch_date date")
     cur = {r.product_id: r for r in batches.merge_batches(
-        spark, stock, scratch, merging.stock_batch_state, merging.current_stock).collect()}
+        spark, stock, scratch, merging.stock_merge()).collect()}
     assert (cur["P1"].stock_on_hand, cur["P1"].versions, cur["P1"].corrected) == (9.0, 2, True)
     assert (cur["P2"].stock_on_hand, cur["P2"].versions, cur["P2"].corrected) == (None, 2, False)
 
@@ -104,3 +108,85 @@ def test_loading_one_kind_writes_typed_table_and_quarantine(spark, scratch):
         loaded = batches.load_kind(spark, lines, uploads.SALES_KIND, scratch)
         assert [(r.sale_id, r.quantity) for r in loaded.collect()] == [("TX1", 2.0)]
         assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["bad_number"]
+
+
+@pytest.mark.parametrize("kind,full,short", [
+    (uploads.SALES_KIND, "TX1,S1,P1,2022-01-03,2,3.5,0", "TX2,S1,P1,2022-01-03"),
+    (uploads.RETURNS_KIND, "TX1,P1,2022-01-03,2,3.5", "TX2"),
+    (uploads.STOCK_KIND, "S1,P1,2022-01-03,2", "S1,P1,2022-01-03"),
+])
+def test_short_lines_go_to_the_quarantine(spark, scratch, kind, full, short):
+    rows = [(f"dc01/20220103{kind.name}.csv", i + 1, line) for i, line in enumerate((",".join(kind.columns), full, short))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    for _ in range(2):
+        assert [r.line_no for r in batches.load_kind(spark, lines, kind, scratch).collect()] == [2]
+        assert [tuple(r) for r in uploads.quarantine(lines).collect()] == [(rows[2][0], 3, short, "field_count")]
+
+
+def made_up_sales(spark, *days, quantity=1.0):
+    """Made-up sale lines, one for each (sale date, batch date)."""
+    rows = [(f"TX{d}", "S1", "P1", dt.date.fromisoformat(d), quantity, 2.0, 0.0, None, None, dt.date.fromisoformat(b)) for d, b in days]
+    schema = "sale_id string, store_id string, product_id string, sale_date date, quantity double, unit_price double, discount double"
+    return spark.createDataFrame(rows, schema + ", promo_code string, cashier_note string, batch_date date")
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    first = made_up_sales(spark, ("2022-01-05", "2022-01-05"), ("2022-02-05", "2022-02-05"), ("2022-03-05", "2022-03-06"))
+    late = made_up_sales(spark, ("2022-02-07", "2022-03-07"), ("2022-03-05", "2022-03-07"))
+    batches.merge_batches(spark, first, scratch, merging.sale_merge())
+    before = Snapshots(spark, scratch).latest().tables["current"].buckets
+    merged = batches.merge_batches(spark, late, scratch, merging.sale_merge())
+    after = Snapshots(spark, scratch).latest().tables["current"].buckets
+    assert {b for b in after if after[b] != before.get(b)} == {"2022-02", "2022-03"}
+    assert _same(merged, merging.merged_sales(first.union(late)))
+    # a batch that comes again with other rows replaces the old ones, in their buckets too
+    again = batches.merge_batches(spark, made_up_sales(spark, ("2022-01-09", "2022-03-07")), scratch, merging.sale_merge())
+    assert _same(again, merging.merged_sales(first.union(made_up_sales(spark, ("2022-01-09", "2022-03-07")))))
+
+
+def test_report_grows_by_batches_and_survives_stops(spark, odd_dir, scratch, monkeypatch):
+    landed = [spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("sale_records", "return_records", "stock_snapshots")]
+    day = dt.date(2030, 1, 2)
+    whole = refresh.refresh_report(spark, *landed, f"{scratch}/one", run_date=day)
+    steps = f"{scratch}/steps"
+    refresh.refresh_report(spark, *landed, steps, run_date=day, max_batches=200)
+    old = {name: df.count() for name, df in refresh.current_tables(spark, steps).items()}
+
+    def stop(df, path):
+        if path.endswith("promotion_effect"):
+            raise KeyboardInterrupt
+        return write_table(df, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, "write_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh_report(spark, *landed, steps, run_date=day)
+    assert {name: df.count() for name, df in refresh.current_tables(spark, steps).items()} == old
+
+    for _ in range(2):  # in another session as well, with nothing left to add the second time
+        final = refresh.refresh_report(spark.newSession(), *[spark.newSession().read.parquet(f"{odd_dir}/{t}.parquet") for t in ("sale_records", "return_records", "stock_snapshots")], steps, run_date=day)
+        assert_same_rows(final.toPandas(), whole.toPandas())
+    assert Snapshots(spark, steps).latest().number == 2
+    current = refresh.current_tables(spark, steps)
+    assert _same(current["sales"], merging.merged_sales(landed[0]))
+
+
+def test_only_one_of_two_runs_commits(spark, scratch):
+    tables = Snapshots(spark, scratch)
+    start = tables.latest()
+    tables.commit(start, {}, {"who": "first"})
+    with pytest.raises(RuntimeError):
+        tables.commit(start, {}, {"who": "second"})
+    assert tables.latest().facts == {"who": "first"}
+
+
+def test_stopped_report_leaves_the_old_bundle(spark, scratch):
+    day, one = dt.date(2030, 1, 2), spark.range(3)
+    report.publish_bundle(spark, {"a": one, "b": one}, scratch, run_date=day)
+    broken = one.select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        report.publish_bundle(spark, {"a": spark.range(9), "b": broken}, scratch, run_date=day)
+    bundle = f"{scratch}/retail_report_20300102"
+    assert [spark.read.parquet(f"{bundle}/{t}").count() for t in "ab"] == [3, 3]
+    assert report.publish_bundle(spark, {"a": spark.range(9)}, scratch, run_date=day).first().row_count == 9
+    assert os.listdir(bundle) == ["a"]
