@@ -7,6 +7,8 @@ plain formulations (row-numbered picks, ASOF joins, recursive CTEs) over the
 partition-friendly forms the Spark jobs use.
 """
 
+import re
+
 # Cleaned sale lines, valid returns, refunds with their source, capped returns and
 # cleaned stock, as common table expressions.
 _CTE = """
@@ -472,3 +474,114 @@ SELECT w.store_id, w.week_start, w.net_sales, p.net_sales AS previous_week_net_s
             ELSE (w.net_sales - p.net_sales) / p.net_sales * 100 END AS change_pct
 FROM weekly w LEFT JOIN weekly p ON p.store_id = w.store_id AND p.week_start = w.week_start - INTERVAL 7 DAY
 """
+
+
+def _over_merged(sql: str) -> str:
+    """A query over the current tables in place of the landed ones."""
+    merged = {"sale_records": MERGE_SALE_BATCHES, "return_records": MERGE_RETURN_BATCHES, "stock_snapshots": MERGE_STOCK_CORRECTIONS}
+    return re.sub(r"FROM (sale_records|return_records|stock_snapshots)\b", lambda m: f"FROM ({merged[m[1]]})", sql)
+
+
+REFRESH_CURRENT_REPORT = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, coalesce(sum({total}), 0)::DOUBLE AS total FROM ({_over_merged(sql)})"
+    for name, total, sql in (
+        ("daily_net_sales", "daily_net_sales", DAILY_NET_SALES),
+        ("product_return_rate_top", "total_return_qty", PRODUCT_RETURN_RATE_TOP),
+        ("slowest_turnover_top", "avg_inventory", SLOWEST_TURNOVER_TOP),
+        ("promotion_effect", "promo_avg_daily_sales", PROMOTION_EFFECT),
+        ("abc_classification", "revenue", ABC_CLASSIFICATION),
+    )
+)
+
+MONTH_END_STOCK_VALUE = _CTE + """
+, months AS (
+    SELECT unnest(generate_series(min(date_trunc('month', date)), max(date_trunc('month', date)), INTERVAL 1 MONTH))::DATE AS month FROM stock
+),
+price AS (
+    SELECT product_id, date_trunc('month', sale_date)::DATE AS month, avg(unit_price) AS price
+    FROM clean WHERE product_id IS NOT NULL GROUP BY ALL
+),
+held AS (
+    SELECT p.store_id, p.product_id, m.month, e.stock_on_hand
+    FROM (SELECT DISTINCT store_id, product_id FROM month_end) p CROSS JOIN months m
+    ASOF JOIN month_end e ON e.store_id = p.store_id AND e.product_id = p.product_id AND m.month >= e.month
+)
+SELECT h.store_id, h.month, coalesce(sum(h.stock_on_hand * p.price), 0) AS stock_value,
+       count(p.price) AS priced_pairs, count(*) - count(p.price) AS unpriced_pairs
+FROM held h ASOF LEFT JOIN price p ON h.product_id = p.product_id AND h.month >= p.month
+GROUP BY h.store_id, h.month
+"""
+
+MONTH_CLOSE_RESTATEMENT = _over_merged(_CTE) + """
+, sums AS (
+    SELECT store_id, date_trunc('month', sale_date)::DATE AS month,
+           coalesce(sum(net_sales) FILTER (batch_date <= last_day(sale_date)), 0) AS closed_net_sales,
+           coalesce(sum(net_sales) FILTER (batch_date > last_day(sale_date)), 0) AS late_net_sales,
+           count(*) FILTER (batch_date > last_day(sale_date)) AS late_lines
+    FROM clean WHERE store_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, late_net_sales / nullif(closed_net_sales, 0) * 100 AS restated_pct FROM sums
+"""
+
+STOCK_ROLL_FORWARD = _CTE.replace("FROM sale_records", f"FROM ({MERGE_SALE_BATCHES})") + """
+, counts AS (
+    SELECT store_id, product_id, date, max_by(stock_on_hand, batch_date) AS stock FROM stock GROUP BY ALL
+),
+steps AS (
+    SELECT store_id, product_id, lag(date) OVER w AS from_date, date AS to_date, lag(stock) OVER w AS opening_stock, stock AS closing_stock
+    FROM counts WINDOW w AS (PARTITION BY store_id, product_id ORDER BY date)
+),
+sold AS (
+    SELECT s.store_id, s.product_id, s.from_date, s.to_date, s.opening_stock, coalesce(sum(c.quantity), 0) AS units_sold, s.closing_stock
+    FROM steps s LEFT JOIN clean c ON c.store_id = s.store_id AND c.product_id = s.product_id AND c.sale_date > s.from_date AND c.sale_date <= s.to_date
+    WHERE s.from_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CASE WHEN abs(closing_stock + units_sold - opening_stock) < 0.000001 THEN 0
+               ELSE closing_stock + units_sold - opening_stock END AS unexplained_units FROM sold
+"""
+
+PROMOTION_LIFT_BY_CODE = _CTE + """
+, usual AS (
+    SELECT product_id, avg(r) AS usual FROM (
+        SELECT product_id, sale_date, sum(net_sales) AS r FROM clean WHERE discount = 0 GROUP BY ALL) GROUP BY product_id
+),
+promo AS (SELECT * FROM clean WHERE discount > 0 AND promo_code IS NOT NULL AND product_id IS NOT NULL),
+plain AS (
+    SELECT promo_code, sale_date, sum(coalesce(usual, 0)) AS plain
+    FROM (SELECT DISTINCT promo_code, sale_date, product_id FROM promo) LEFT JOIN usual USING (product_id) GROUP BY ALL
+),
+days AS (SELECT promo_code, sale_date, sum(net_sales) AS promoted FROM promo GROUP BY ALL)
+SELECT promo_code, count(*) AS days, avg(promoted) AS promo_avg_daily_sales, avg(plain) AS plain_avg_daily_sales,
+       avg(promoted) / nullif(avg(plain), 0) AS lift
+FROM days JOIN plain USING (promo_code, sale_date) GROUP BY promo_code
+"""
+
+REFUND_LEAKAGE = _CTE + """
+, pairs AS (
+    SELECT s.store_id, date_trunc('month', i.return_date)::DATE AS month,
+           CASE WHEN i.return_quantity > s.quantity THEN s.quantity * s.unit_price ELSE i.refund_amount END AS refund,
+           least(i.return_quantity, s.quantity) * s.unit_price * (1 - s.discount) AS paid
+    FROM imputed i JOIN clean s ON i.sale_id = s.sale_id WHERE s.store_id IS NOT NULL
+)
+SELECT store_id, month, count(*) AS returns, sum(refund) AS refunds, sum(paid) AS paid_value,
+       sum(CASE WHEN refund - paid > 0.000001 THEN refund - paid ELSE 0 END) AS leakage
+FROM pairs GROUP BY ALL
+"""
+
+OVER_RETURNED_SALES = _over_merged(_CTE) + """
+, sold AS (SELECT sale_id, sum(quantity) AS sold_quantity FROM clean WHERE sale_id IS NOT NULL GROUP BY sale_id),
+back AS (SELECT sale_id, sum(return_quantity) AS returned_quantity, count(*) AS return_lines FROM ret WHERE sale_id IS NOT NULL GROUP BY sale_id)
+SELECT sale_id, sold_quantity, returned_quantity, returned_quantity - sold_quantity AS excess_quantity, return_lines
+FROM sold JOIN back USING (sale_id) WHERE returned_quantity - sold_quantity > 0.0005
+"""
+
+RELOCATE_UNSOLD_STOCK = f"""
+WITH latest AS ({LATEST_STOCK_PER_PAIR}), units AS ({STORE_PRODUCT_UNITS}),
+best AS (
+    SELECT product_id, store_id AS to_store_id, units AS to_store_units FROM units JOIN stores USING (store_id)
+    WHERE closed_on IS NULL QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY units DESC, store_id) = 1
+)
+SELECT l.store_id, l.product_id, l.stock_on_hand, to_store_id, to_store_units, 365 * l.stock_on_hand / to_store_units AS days_to_sell
+FROM latest l LEFT JOIN best USING (product_id)
+WHERE l.stock_on_hand > 0 AND NOT EXISTS (SELECT 1 FROM units u WHERE u.store_id = l.store_id AND u.product_id = l.product_id)
+"""

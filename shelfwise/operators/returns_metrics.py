@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfwise.functions.columns import month_start, not_null_keys, percent_rounded, percent_text
-from shelfwise.operators.cleaning import refunds_with_source, sales_linked_to_returns
+from shelfwise.operators.cleaning import clean_sales, refunds_with_source, sales_linked_to_returns, valid_returns
+from shelfwise.operators.merging import current_returns, return_batch_state
+from shelfwise.operators.quality import SALE_VALUE_COLUMNS
 
 
 def product_return_rates(cleaned_sales: DataFrame, capped_returns: DataFrame) -> DataFrame:
@@ -213,3 +215,45 @@ def return_reason_by_product(imputed_returns: DataFrame) -> DataFrame:
     keys = raw.select(F.col("reason").alias("_text")).distinct().withColumn("reason_key", _reason_key(F.col("_text")))
     keyed = raw.join(keys, raw["reason"].eqNullSafe(keys["_text"]), "inner")
     return keyed.groupBy("product_id", "reason_key").agg(F.sum("_lines").alias("lines"), F.sum("_units").alias("units"))
+
+
+def refund_leakage(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:
+    """Refunds of capped returns above what customers paid after discount, per selling store and month.
+
+    Every return meets every sale with its id, as in capping; missing ids link nothing. What a
+    refund falls short of the paid value never makes up for another's excess, so the excess
+    is taken pair by pair. Equal returns and equal sales are counted first, and two such
+    groups stand for all their pairs: an id that many lines share costs its distinct values.
+    """
+    sales = cleaned_sales.where("sale_id is not null").groupBy("sale_id", "store_id", "quantity", "unit_price", "discount").agg(F.count(F.lit(1)).alias("_sales"))
+    returns = imputed_returns.where(not_null_keys("sale_id", "return_date")).groupBy(
+        "sale_id", month_start(F.col("return_date")).alias("month"), "return_quantity", "refund_amount"
+    ).agg(F.count(F.lit(1)).alias("_returns"))
+    capped = F.col("return_quantity") > F.col("quantity")
+    refund = F.when(capped, F.col("quantity") * F.col("unit_price")).otherwise(F.col("refund_amount"))
+    paid = F.least("return_quantity", "quantity") * F.col("unit_price") * (1 - F.col("discount"))
+    pairs = returns.join(sales.where("store_id is not null"), "sale_id").select(
+        "store_id", "month", (F.col("_sales") * F.col("_returns")).alias("n"), refund.alias("refund"), paid.alias("paid")
+    )
+    excess = F.col("refund") - F.col("paid")
+    return pairs.groupBy("store_id", "month").agg(
+        F.sum("n").alias("returns"), F.sum(F.col("refund") * F.col("n")).alias("refunds"), F.sum(F.col("paid") * F.col("n")).alias("paid_value"),
+        F.sum(F.when(excess > 0.000001, excess * F.col("n")).otherwise(0.0)).alias("leakage"),
+    )
+
+
+def over_returned_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sales whose returns together exceed the quantity sold, from landed lines.
+
+    Re-sent and repeated lines count once on both sides. Only sales with a returned id are merged;
+    they are shuffled by id, which serves the merge and the sums as well.
+    """
+    returned = valid_returns(current_returns(return_batch_state(returns))).where("sale_id is not null").groupBy("sale_id").agg(
+        F.sum("return_quantity").alias("returned_quantity"), F.count(F.lit(1)).alias("return_lines")
+    )
+    lines = clean_sales(sales).join(returned.select("sale_id").hint("merge"), "sale_id", "left_semi")
+    sold = lines.groupBy(*SALE_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).groupBy("sale_id").agg(F.sum("quantity").alias("sold_quantity"))
+    excess = F.col("returned_quantity") - F.col("sold_quantity")
+    return sold.join(returned, "sale_id").where(excess > 0.0005).select(
+        "sale_id", "sold_quantity", "returned_quantity", excess.alias("excess_quantity"), "return_lines"
+    )

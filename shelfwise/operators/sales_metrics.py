@@ -9,7 +9,7 @@ lines) costs one partial row per partition, not a skewed task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import month_start, not_null_keys
@@ -233,3 +233,40 @@ def store_week_over_week_sales(cleaned_sales: DataFrame) -> DataFrame:
     return joined.select(
         "store_id", "week_start", "net_sales", "previous_week_net_sales", change.alias("change_pct")
     )
+
+
+def month_close_restatement(cleaned_sales: DataFrame) -> DataFrame:
+    """Net sales per store and month as known at the month's end, and what later uploads added.
+
+    ``cleaned_sales`` should hold each line once, with the first ``batch_date`` it came in.
+    """
+    late = F.col("batch_date") > F.last_day("sale_date")
+
+    def amount(of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col("net_sales"))), F.lit(0.0))
+
+    closed = cleaned_sales.where(not_null_keys("store_id", "sale_date")).groupBy("store_id", month_start(F.col("sale_date")).alias("month")).agg(
+        amount(~late).alias("closed_net_sales"), amount(late).alias("late_net_sales"), F.count_if(late).alias("late_lines")
+    )
+    return closed.withColumn("restated_pct", F.try_divide("late_net_sales", "closed_net_sales") * 100)
+
+
+def promotion_lift_by_code(cleaned_sales: DataFrame) -> DataFrame:
+    """Mean daily revenue of each promotion code against what its products usually earn undiscounted.
+
+    A product's usual revenue is its mean over the days on which it sold without a discount. For each
+    day of a code, the usual revenues of the products it sold that day are added up, each once.
+    Lines are summed by product and day before any join, so a product that is in most lines
+    costs no more than others.
+    """
+    sales = cleaned_sales.where(not_null_keys("product_id", "sale_date"))
+    usual = sales.where("discount = 0").groupBy("product_id", "sale_date").agg(F.sum("net_sales").alias("net_sales"))
+    usual = usual.groupBy("product_id").agg(F.avg("net_sales").alias("usual"))
+    promoted = sales.where("discount > 0 and promo_code is not null").groupBy("promo_code", "sale_date", "product_id").agg(F.sum("net_sales").alias("net_sales"))
+    days = promoted.join(usual, "product_id", "left").groupBy("promo_code", "sale_date").agg(
+        F.sum("net_sales").alias("promoted"), F.sum(F.coalesce("usual", F.lit(0.0))).alias("plain")
+    )
+    means = days.groupBy("promo_code").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("promoted").alias("promo_avg_daily_sales"), F.avg("plain").alias("plain_avg_daily_sales")
+    )
+    return means.withColumn("lift", F.try_divide("promo_avg_daily_sales", "plain_avg_daily_sales"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import two_decimals_text
-from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, returns_metrics, sales_metrics
+from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, returns_metrics, sales_metrics, stock_accounts
 from shelfwise.plans import batches, refresh, report
 from shelfwise.runtime import job_folder
 from shelfwise.sources import uploads
@@ -23,6 +23,11 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_table(spark, data_dir, SALES))
 
 
+def _merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales with re-sent and repeated lines once, at their first upload."""
+    return cleaning.clean_sales(merging.merged_sales(read_table(spark, data_dir, SALES)))
+
+
 def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_refunds(_sales(spark, data_dir), read_table(spark, data_dir, RETURNS))
 
@@ -137,6 +142,14 @@ def smoothed_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_metrics.smoothed_daily_sales(sales_metrics.daily_net_sales(_sales(spark, data_dir)))
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_metrics.month_close_restatement(_merged_sales(spark, data_dir))
+
+
+def promotion_lift_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_metrics.promotion_lift_by_code(_sales(spark, data_dir))
+
+
 # Return metrics
 
 
@@ -178,6 +191,14 @@ def return_reason_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns_metrics.return_reason_by_product(_imputed(spark, data_dir))
 
 
+def refund_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns_metrics.refund_leakage(_sales(spark, data_dir), _imputed(spark, data_dir))
+
+
+def over_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns_metrics.over_returned_sales(read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS))
+
+
 # Stock
 
 
@@ -230,6 +251,17 @@ def unsold_stocked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.unsold_stocked_pairs(_sales(spark, data_dir), _stock(spark, data_dir))
 
 
+def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_accounts.month_end_stock_value(_sales(spark, data_dir), _stock(spark, data_dir))
+
+
+def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_accounts.stock_roll_forward(_merged_sales(spark, data_dir), _stock(spark, data_dir))
+
+
+def relocate_unsold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_accounts.relocate_unsold_stock(_sales(spark, data_dir), _stock(spark, data_dir), read_table(spark, data_dir, STORES))
+
 
 # Raw upload files
 

@@ -63,6 +63,14 @@ CASES = {
     "preprocess_all": ref.PREPROCESS_ALL,
     "batch_file_manifest": ref.BATCH_FILE_MANIFEST,
     "store_week_over_week_sales": ref.STORE_WEEK_OVER_WEEK_SALES,
+    "refresh_current_report": ref.REFRESH_CURRENT_REPORT,
+    "month_end_stock_value": ref.MONTH_END_STOCK_VALUE,
+    "month_close_restatement": ref.MONTH_CLOSE_RESTATEMENT,
+    "stock_roll_forward": ref.STOCK_ROLL_FORWARD,
+    "promotion_lift_by_code": ref.PROMOTION_LIFT_BY_CODE,
+    "refund_leakage": ref.REFUND_LEAKAGE,
+    "relocate_unsold_stock": ref.RELOCATE_UNSOLD_STOCK,
+    "over_returned_sales": ref.OVER_RETURNED_SALES,
 }
 
 
