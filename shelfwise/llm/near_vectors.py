@@ -20,9 +20,15 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.documents import stored
 
 TABLES, PROBES = 12, 4
+#: Size of a lattice cell for vectors of 64 numbers that are linked from a cosine of 0.98 on.
 CELL = 0.13
 
 
+def cell_size(size: int, least: float) -> float:
+    """A cell in proportion to how far linked vectors can be apart once projected to eight dimensions."""
+    return CELL * np.sqrt(64 / max(size, 8)) * np.sqrt(max(1 - least, 1e-6) / 0.02)
+
+
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """Twice the coordinates of the nearest E8 lattice point of each row.
 
@@ -49,7 +55,7 @@ def projections(size: int) -> np.ndarray:
     return np.stack([np.linalg.qr(rng.standard_normal((max(size, 8), 8)))[0][:size] for _ in range(TABLES)])
 
 
-def cell_keys(units: np.ndarray) -> np.ndarray:
+def cell_keys(units: np.ndarray, least: float = 0.98) -> np.ndarray:
     """Keys of each vector's own cell and its ``PROBES`` nearest other cells, for each table.
 
     The other cells are those reached by going a little further from the own cell's centre,
@@ -59,7 +65,7 @@ def cell_keys(units: np.ndarray) -> np.ndarray:
     keys = np.empty((len(units), TABLES, PROBES + 1), np.int64)
     rows = np.arange(len(units))
     for t, basis in enumerate(projections(units.shape[1])):
-        points = units @ basis / CELL
+        points = units @ basis / cell_size(units.shape[1], least)
         own = nearest_e8(points)
         off = points - own / 2
         order = np.argsort(-np.abs(off), axis=1)
@@ -75,15 +81,18 @@ def cell_keys(units: np.ndarray) -> np.ndarray:
     return keys
 
 
-def filing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for size in np.unique(batch.column("size").to_numpy()):
-            part = batch.filter(pa.array(batch.column("size").to_numpy() == size))
-            x = part.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            keys = cell_keys(x / np.linalg.norm(x, axis=1, keepdims=True))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys[0].size), pa.int32()), pa.array(keys.ravel()))
-            yield pa.record_batch([part.column("class"), lists], names=["class", "cells"])
+def filing(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size in np.unique(batch.column("size").to_numpy()):
+                part = batch.filter(pa.array(batch.column("size").to_numpy() == size))
+                x = part.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
+                x /= np.abs(x).max(axis=1, keepdims=True)
+                keys = cell_keys(x / np.linalg.norm(x, axis=1, keepdims=True), least)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys[0].size), pa.int32()), pa.array(keys.ravel()))
+                yield pa.record_batch([part.column("class"), lists], names=["class", "cells"])
+
+    return file
 
 
 def verifying(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -119,7 +128,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     distinct = rows.where("usable").select("class", "label", "embedding", F.size("embedding").alias("size")).dropDuplicates(["class"])
     distinct = stored(distinct, "vectors")
 
-    filed = distinct.select("class", "embedding", "size").mapInArrow(filing, "class long, cells array<long>")
+    filed = distinct.select("class", "embedding", "size").mapInArrow(filing(least), "class long, cells array<long>")
     filed = filed.join(distinct.select("class", "label", "size"), "class").select("class", "label", "size", F.posexplode("cells").alias("probe", "cell"))
     filed = stored(filed, "cells")
     own = filed.where(F.col("probe") % (PROBES + 1) == 0).select("label", "size", "cell", F.col("class").alias("b"))
