@@ -74,3 +74,14 @@ def not_null_keys(*names: str) -> Column:
     for n in names:
         cond = cond & F.col(n).isNotNull()
     return cond
+
+
+def in_chunks(count: Column, size: int) -> Column:
+    """A count as an array of parts of at most ``size``, so that rows that stand for many copies can be spread."""
+    last = F.greatest(F.ceil(count / size).cast("long") - 1, F.lit(0).cast("long"))
+    return F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.least(F.lit(size).cast("long"), count - i * size))
+
+
+def times(count: Column) -> Column:
+    """An array to explode a row into ``count`` copies."""
+    return F.array_repeat(F.lit(0), count.cast("int"))

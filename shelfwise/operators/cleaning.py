@@ -19,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import measure
+from shelfwise.functions.columns import in_chunks, measure, times
+
+#: Equal sale lines that one row stands for while returns are linked to them.
+LINES_AT_ONCE = 64
 
 # How a cleaned return's refund was set, in order of preference.
 SUPPLIED = "supplied"
@@ -163,32 +166,33 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int |
     ``sales`` carries ``_link_id`` (its sale id) and the sale columns to attach; ``how`` is
     'left' (returns without a match kept once, sale columns NULL) or 'inner'.
 
-    NULL ids are the hot key: every NULL return pairs with every NULL sale. So the join
-    key is the id plus a salt: a NULL-id return is copied into ``buckets`` salts and a
-    NULL-id sale takes one salt from a hash of its content, which spreads those pairs
-    over ``buckets`` tasks while each pair still meets exactly once. Other ids use salt 0
-    on both sides. For a left join, the unmatched copies of a NULL-id return are dropped
-    again, except one when there is no NULL-id sale at all (a one-row count decides).
+    NULL ids are the hot key: every NULL return pairs with every NULL sale. So the join key is
+    the id plus a salt. Equal sale lines are counted, and large counts cut into parts. The
+    parts of NULL-id sales are dealt over the salts, and a NULL-id return is copied into each
+    salt. There are never more salts than such parts, so the copies are fewer than the pairs
+    that have to come out anyway. Other ids use salt 0 on both sides. For a left join, a
+    NULL-id return without any NULL-id sale has one salt and stays as it is.
     """
     spark = returns.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     attached = [c for c in sales.columns if c != "_link_id"]
-    null_id = F.col("sale_id").isNull()
-    salted_returns = returns.withColumn(
-        "_salt", F.explode(F.when(null_id, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    )
-    salted_sales = sales.withColumn(
-        "_sale_salt",
-        F.when(F.col("_link_id").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in attached]), F.lit(n))).otherwise(0),
-    )
+    counted = sales.groupBy("_link_id", *attached).agg(F.count(F.lit(1)).alias("_lines"))
+    no_id = counted.where("_link_id is null")
+    salts = no_id.agg(F.greatest(F.lit(1), F.least(F.lit(most), F.coalesce(F.sum(F.ceil(F.col("_lines") / LINES_AT_ONCE)), F.lit(0)))).cast("int").alias("_salts"))
+    parts = counted.select("_link_id", *attached, F.posexplode(in_chunks(F.col("_lines"), LINES_AT_ONCE)).alias("_part", "_copies"))
+    dealt = F.pmod(F.xxhash64("_part", *attached), F.col("_salts")).cast("int")
+    salted_sales = parts.crossJoin(F.broadcast(salts)).withColumn("_sale_salt", F.when(F.col("_link_id").isNull(), dealt).otherwise(0)).drop("_salts")
+    every = F.when(F.col("sale_id").isNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+    salted_returns = returns.crossJoin(F.broadcast(salts)).withColumn("_salt", F.explode(every)).drop("_salts")
     key = salted_returns["sale_id"].eqNullSafe(salted_sales["_link_id"]) & (F.col("_salt") == F.col("_sale_salt"))
     joined = salted_returns.join(salted_sales.hint("merge"), key, how)
     if how == "left":
-        no_null_sales = sales.where(F.col("_link_id").isNull()).agg((F.count(F.lit(1)) == 0).alias("_no_null_sales"))
-        matched = F.col("_sale_salt").isNotNull()
-        keep = ~null_id | matched | ((F.col("_salt") == 0) & F.col("_no_null_sales"))
-        joined = joined.crossJoin(F.broadcast(no_null_sales)).where(keep)
-    return joined.select(*returns.columns, *attached)
+        # A salt that got no part would keep its copy of a NULL-id return as unmatched.
+        matched = F.col("_copies").isNotNull()
+        none = no_id.agg((F.count(F.lit(1)) == 0).alias("_no_null_sales"))
+        joined = joined.crossJoin(F.broadcast(none)).where(F.col("sale_id").isNotNull() | matched | F.col("_no_null_sales"))
+    copies = F.explode(times(F.coalesce("_copies", F.lit(1)))).alias("_copy")
+    return joined.select(*returns.columns, *attached, copies).drop("_copy")
 
 
 def cap_returns(cleaned_sales: DataFrame, imputed_returns: DataFrame) -> DataFrame:

@@ -191,6 +191,17 @@ def interpolate_daily_stock(cleaned_stock: DataFrame, start: dt.date = YEAR_STAR
     return _explode_days(segments, start, end, linear)
 
 
+def first_daily_rows(cleaned_stock: DataFrame, n: int, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """The first ``n`` rows of :func:`interpolate_daily_stock` by store, product and date.
+
+    Every pair has a row for each day, so only the first few pairs are interpolated.
+    """
+    days = (end - start).days + 1
+    first = cleaned_stock.select(*PAIR).distinct().orderBy(*PAIR).limit(-(-n // days))
+    counts = cleaned_stock.join(F.broadcast(first), PAIR, "left_semi")
+    return interpolate_daily_stock(counts, start, end).orderBy(*PAIR, "date").limit(n)
+
+
 def daily_stock_grid(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
     """Every counted pair times every day of [start, end], with the day's count or NULL."""
     segments = _daily_segments(cleaned_stock, start, end)

@@ -141,8 +141,8 @@ def return_propensity(
     """Probability that a sale line will be returned, by logistic regression.
 
     A line's label is whether any cleaned return carries its sale id. Features are the
-    smoothed return rates of its product and store over the training lines (leaving the
-    line's own label out), the log price, the log quantity and the discount. The model
+    smoothed return rates of its product and store over the training lines (leaving out
+    all lines with its sale id), the log price, the log quantity and the discount. The model
     trains on lines dated before ``train_before`` and scores every line with an id.
     """
     from pyspark.ml.classification import LogisticRegression
@@ -156,24 +156,20 @@ def return_propensity(
         F.col("_rid").isNotNull().cast("double").alias("label"),
         (F.col("sale_date") < F.lit(train_before)).alias("_train"),
     )
-    train = labeled.where("_train")
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-
-    def encoded(key: str) -> DataFrame:
-        stats = train.groupBy(key).agg(F.sum("label").alias(f"_{key}_pos"), F.count(F.lit(1)).alias(f"_{key}_n"))
-        return stats
-
-    scored = labeled
+    prior, scored = 0.02, labeled
     for key in ("product_id", "store_id"):
-        stats = encoded(key)
-        scored = scored.join(stats, scored[key].eqNullSafe(stats[key]), "left").drop(stats[key])
-        own = F.when(F.col("_train"), F.col("label")).otherwise(0.0)
-        own_n = F.when(F.col("_train"), 1.0).otherwise(0.0)
-        pos = F.coalesce(F.col(f"_{key}_pos"), F.lit(0.0)) - own
-        n = F.coalesce(F.col(f"_{key}_n").cast("double"), F.lit(0.0)) - own_n
-        rate = (pos + prior * smoothing) / (n + smoothing)
-        scored = scored.withColumn(f"f_{key}", _logit(rate))
+        train = labeled.where("_train")
+        stats = train.groupBy(F.col(key).alias("_key")).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+        # Lines that share an id share its label, so all of them stay out of each other's rates.
+        shared = labeled.groupBy(F.col("sale_id").alias("_id"), F.col(key).alias("_id_key")).agg(
+            F.count_if("_train").alias("_own"), F.count(F.lit(1)).alias("_lines")
+        ).where("_lines > 1")
+        scored = scored.join(stats, scored[key].eqNullSafe(stats["_key"]), "left")
+        scored = scored.join(shared, (F.col("sale_id") == F.col("_id")) & F.col(key).eqNullSafe(F.col("_id_key")), "left")
+        own = F.coalesce(F.col("_own"), F.col("_train").cast("int"), F.lit(0))
+        pos = F.coalesce(F.col("_pos"), F.lit(0.0)) - own * F.col("label")
+        n = F.coalesce(F.col("_n"), F.lit(0)) - own
+        scored = scored.withColumn(f"f_{key}", _logit((pos + prior * smoothing) / (n + smoothing))).drop(*stats.columns, *shared.columns)
     scored = scored.withColumn("f_price", F.log1p("unit_price")).withColumn("f_qty", F.log1p("quantity")).withColumn(
         "f_discount", F.col("discount")
     )
@@ -247,7 +243,8 @@ def demand_forecast(cleaned_sales: DataFrame, horizon: int = 28, as_of: dt.date
 
     Every pair that ever sold gets a forecast, from its whole history up to the last full day.
     A day's forecast is the mean number of lines on that weekday, halfway towards the pair's
-    mean over all days, times the product's median line quantity. The median keeps keying
+    mean over all days, times the product's median line quantity. A pair that sold only after the
+    last full day counts with these lines. The median keeps keying
     errors of thousands of units out without changing any line.
     """
     sales = cleaned_sales.where(not_null_keys("store_id", "product_id", "sale_date"))
@@ -259,8 +256,9 @@ def demand_forecast(cleaned_sales: DataFrame, horizon: int = 28, as_of: dt.date
     weeks = max(((full - first).days + 1) / 7, 1.0)
     counted = F.when(F.col("sale_date") <= F.lit(full), 1).otherwise(0)
     weekday = sales.where(F.col("sale_date") <= F.lit(end)).groupBy("store_id", "product_id", F.dayofweek("sale_date").alias("dow"))
-    profile = weekday.agg((F.sum(counted) / weeks).alias("lines")).groupBy("store_id", "product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("dow", "lines"))).alias("by_day"), (F.sum("lines") / 7).alias("mean")
+    profile = weekday.agg((F.sum(counted) / weeks).alias("lines"), (F.count(F.lit(1)) / weeks).alias("all")).groupBy("store_id", "product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("dow", "lines"))).alias("by_day"),
+        (F.coalesce(F.nullif(F.sum("lines"), F.lit(0.0)), F.sum("all")) / 7).alias("mean"),
     )
     typical = sales.groupBy("product_id").agg(F.percentile_approx("quantity", 0.5, 10_000).alias("units"))
     days = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))

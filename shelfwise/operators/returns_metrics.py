@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfwise.functions.columns import month_start, not_null_keys, percent_rounded, percent_text
+from shelfwise.functions.columns import in_chunks, month_start, not_null_keys, percent_rounded, percent_text, times
 from shelfwise.operators.cleaning import clean_sales, refunds_with_source, sales_linked_to_returns, valid_returns
 from shelfwise.operators.merging import current_returns, return_batch_state
 from shelfwise.operators.quality import SALE_VALUE_COLUMNS
@@ -84,11 +84,15 @@ def return_date_anomaly_pairs(cleaned_sales: DataFrame, returns: DataFrame) -> D
         F.col("return_date") < F.col("sale_date")
     )
     # The joined rows are few (distinct id, date and return combinations), but a hot id
-    # expands them into many pairs: spread them over tasks before expanding, and expand
-    # one factor at a time so no single array grows with the product.
-    spread = pairs.repartition("sale_id", "return_id", "sale_date", "return_date")
-    for factor in ("_sales", "_id_sales", "_returns"):
-        spread = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(factor).cast("int"))))
+    # expands one of them into many pairs. Its counts are cut into parts first, and the parts
+    # dealt over tasks; only there are they expanded, one factor at a time.
+    parts, spread = [], pairs
+    for factor in ("_sales", "_id_sales"):
+        spread = spread.select("*", F.posexplode(in_chunks(F.col(factor), 1000)).alias(f"_part{factor}", f"_some{factor}"))
+        parts.append(f"_part{factor}")
+    spread = spread.repartition("sale_id", "return_id", "sale_date", "return_date", *parts)
+    for factor in ("_some_sales", "_some_id_sales", "_returns"):
+        spread = spread.withColumn("_copy", F.explode(times(F.col(factor))))
     return spread.select(
         "sale_id",
         "return_id",

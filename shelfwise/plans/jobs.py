@@ -239,8 +239,7 @@ def stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = inventory.interpolate_daily_stock(_stock(spark, data_dir))
-    return daily.orderBy("store_id", "product_id", "date").limit(10)
+    return inventory.first_daily_rows(_stock(spark, data_dir), 10)
 
 
 def latest_stock_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
