@@ -132,23 +132,11 @@ def _logit(p):
     return F.log(p / (1 - p))
 
 
-def return_propensity(
-    cleaned_sales: DataFrame,
-    imputed_returns: DataFrame,
-    train_before: dt.date = dt.date(2022, 11, 1),
-    smoothing: float = 20.0,
-) -> DataFrame:
-    """Probability that a sale line will be returned, by logistic regression.
+RETURN_FEATURES = ["f_product_id", "f_store_id", "f_price", "f_qty", "f_discount"]
 
-    A line's label is whether any cleaned return carries its sale id. Features are the
-    smoothed return rates of its product and store over the training lines (leaving out
-    all lines with its sale id), the log price, the log quantity and the discount. The model
-    trains on lines dated before ``train_before`` and scores every line with an id.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
+def return_features(cleaned_sales: DataFrame, imputed_returns: DataFrame, train_before: dt.date, smoothing: float = 20.0) -> DataFrame:
+    """Each sale line with an id, its ``label`` and :data:`RETURN_FEATURES`, none of which depends on its own label."""
     returned = imputed_returns.where(not_null_keys("sale_id")).select(F.col("sale_id").alias("_rid")).distinct()
     lines = cleaned_sales.where(not_null_keys("sale_id"))
     labeled = lines.join(returned.hint("merge"), lines["sale_id"] == returned["_rid"], "left").select(
@@ -170,13 +158,27 @@ def return_propensity(
         pos = F.coalesce(F.col("_pos"), F.lit(0.0)) - own * F.col("label")
         n = F.coalesce(F.col("_n"), F.lit(0)) - own
         scored = scored.withColumn(f"f_{key}", _logit((pos + prior * smoothing) / (n + smoothing))).drop(*stats.columns, *shared.columns)
-    scored = scored.withColumn("f_price", F.log1p("unit_price")).withColumn("f_qty", F.log1p("quantity")).withColumn(
+    return scored.withColumn("f_price", F.log1p("unit_price")).withColumn("f_qty", F.log1p("quantity")).withColumn(
         "f_discount", F.col("discount")
     )
-    assembler = VectorAssembler(
-        inputCols=["f_product_id", "f_store_id", "f_price", "f_qty", "f_discount"], outputCol="features"
-    )
-    data = assembler.transform(scored)
+
+
+def return_propensity(
+    cleaned_sales: DataFrame, imputed_returns: DataFrame, train_before: dt.date = dt.date(2022, 11, 1), smoothing: float = 20.0
+) -> DataFrame:
+    """Probability that a sale line will be returned, by logistic regression.
+
+    A line's label is whether any cleaned return carries its sale id. Features are the
+    smoothed return rates of its product and store over the training lines (leaving out
+    all lines with its sale id), the log price, the log quantity and the discount. The model
+    trains on lines dated before ``train_before`` and scores every line with an id.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    scored = return_features(cleaned_sales, imputed_returns, train_before, smoothing)
+    data = VectorAssembler(inputCols=RETURN_FEATURES, outputCol="features").transform(scored)
     model = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label").fit(data.where("_train"))
     out = model.transform(data)
     return out.select(

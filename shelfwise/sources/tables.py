@@ -7,8 +7,6 @@ and filters reach the Parquet reader (predicate pushdown).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 SALES = "sale_records"
@@ -48,20 +46,3 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
-
-
-@dataclass(frozen=True)
-class Landed:
-    """The three landed fact tables."""
-
-    sales: DataFrame
-    returns: DataFrame
-    stock: DataFrame
-
-
-def read_landed(spark: SparkSession, data_dir: str) -> Landed:
-    return Landed(
-        sales=read_table(spark, data_dir, SALES),
-        returns=read_table(spark, data_dir, RETURNS),
-        stock=read_table(spark, data_dir, STOCK),
-    )

@@ -58,6 +58,26 @@ def test_return_model_ranks_held_out_lines(spark, small_dir):
     assert scored.count() == jobs.clean_sale_records(spark, small_dir).where("sale_id IS NOT NULL").count()
 
 
+def test_a_return_changes_no_feature_of_its_id(spark):
+    # made-up lines: ids 0 to 9 are each shared by several lines, of the same and of other products
+    day = dt.date(2022, 3, 1)
+    lines = [(f"TX{i % 10}", f"S{i % 3}", f"P{i % 4}", day + dt.timedelta(days=300 * (i % 7 == 0)), 1.0, 2.0, 0.0) for i in range(60)]
+    sales = spark.createDataFrame(lines, "sale_id string, store_id string, product_id string, sale_date date, quantity double, unit_price double, discount double")
+    found = []
+    for returned in (["TX3"], ["TX3", "TX5"]):
+        ids = spark.createDataFrame([(r,) for r in returned], "sale_id string")
+        rows = modeling.return_features(sales, ids, dt.date(2022, 11, 1)).select("sale_id", "label", "store_id", "product_id", "sale_date", *modeling.RETURN_FEATURES)
+        found.append(sorted(map(tuple, rows.collect())))
+    own = [[(r[0], *r[2:]) for r in rows if r[0] == "TX5"] for rows in found]
+    assert own[0] == own[1] and {r[1] for r in found[1] if r[0] == "TX5"} == {1.0}
+    assert [r for r in found[0] if r[0] != "TX5"] != [r for r in found[1] if r[0] != "TX5"]
+
+
+def test_pairs_that_sold_last_only_get_a_forecast(spark, small_dir):
+    sales = jobs.clean_sale_records(spark, small_dir)
+    assert modeling.demand_forecast(sales).where("forecast_units <= 0 or forecast_units is null").count() == 0
+
+
 def test_forecast_beats_naive_on_held_out_weeks(spark, small_dir):
     sales = jobs.clean_sale_records(spark, small_dir).where("store_id IS NOT NULL AND product_id IS NOT NULL")
     # the business year ends in December; January holds only a few late lines
