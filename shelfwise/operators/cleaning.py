@@ -167,8 +167,8 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int |
     'left' (returns without a match kept once, sale columns NULL) or 'inner'.
 
     NULL ids are the hot key: every NULL return pairs with every NULL sale. So the join key is
-    the id plus a salt. Equal sale lines are counted, and large counts cut into parts. The
-    parts of NULL-id sales are dealt over the salts, and a NULL-id return is copied into each
+    the id plus a salt. Equal NULL-id sale lines are counted, and large counts cut into parts. The
+    parts are dealt over the salts, and a NULL-id return is copied into each
     salt. There are never more salts than such parts, so the copies are fewer than the pairs
     that have to come out anyway. Other ids use salt 0 on both sides. For a left join, a
     NULL-id return without any NULL-id sale has one salt and stays as it is.
@@ -176,21 +176,21 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, how: str, buckets: int |
     spark = returns.sparkSession
     most = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     attached = [c for c in sales.columns if c != "_link_id"]
-    counted = sales.groupBy("_link_id", *attached).agg(F.count(F.lit(1)).alias("_lines"))
-    no_id = counted.where("_link_id is null")
-    salts = no_id.agg(F.greatest(F.lit(1), F.least(F.lit(most), F.coalesce(F.sum(F.ceil(F.col("_lines") / LINES_AT_ONCE)), F.lit(0)))).cast("int").alias("_salts"))
-    parts = counted.select("_link_id", *attached, F.posexplode(in_chunks(F.col("_lines"), LINES_AT_ONCE)).alias("_part", "_copies"))
-    dealt = F.pmod(F.xxhash64("_part", *attached), F.col("_salts")).cast("int")
-    salted_sales = parts.crossJoin(F.broadcast(salts)).withColumn("_sale_salt", F.when(F.col("_link_id").isNull(), dealt).otherwise(0)).drop("_salts")
-    every = F.when(F.col("sale_id").isNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
-    salted_returns = returns.crossJoin(F.broadcast(salts)).withColumn("_salt", F.explode(every)).drop("_salts")
+    no_id = sales.where("_link_id is null").groupBy("_link_id", *attached).agg(F.count(F.lit(1)).alias("_lines"))
+    total = F.broadcast(no_id.agg(F.sum(F.ceil(F.col("_lines") / LINES_AT_ONCE)).alias("_parts")))  # NULL without such sales
+    salts = F.greatest(F.lit(1), F.least(F.lit(most), F.coalesce(F.col("_parts"), F.lit(1)))).cast("int")
+    parts = no_id.select("_link_id", *attached, F.posexplode(in_chunks(F.col("_lines"), LINES_AT_ONCE)).alias("_part", "_copies"))
+    dealt = F.pmod(F.xxhash64("_part", *attached), salts).cast("int").alias("_sale_salt")
+    parts = parts.crossJoin(total).select("_link_id", *attached, "_copies", dealt)
+    others = sales.where("_link_id is not null").select("_link_id", *attached, F.lit(1).cast("long").alias("_copies"), F.lit(0).alias("_sale_salt"))
+    salted_sales = others.union(parts)
+    every = F.when(F.col("sale_id").isNull(), F.sequence(F.lit(0), salts - 1)).otherwise(F.array(F.lit(0)))
+    salted_returns = returns.crossJoin(total).withColumn("_salt", F.explode(every))
     key = salted_returns["sale_id"].eqNullSafe(salted_sales["_link_id"]) & (F.col("_salt") == F.col("_sale_salt"))
     joined = salted_returns.join(salted_sales.hint("merge"), key, how)
     if how == "left":
         # A salt that got no part would keep its copy of a NULL-id return as unmatched.
-        matched = F.col("_copies").isNotNull()
-        none = no_id.agg((F.count(F.lit(1)) == 0).alias("_no_null_sales"))
-        joined = joined.crossJoin(F.broadcast(none)).where(F.col("sale_id").isNotNull() | matched | F.col("_no_null_sales"))
+        joined = joined.where(F.col("sale_id").isNotNull() | F.col("_copies").isNotNull() | F.col("_parts").isNull())
     copies = F.explode(times(F.coalesce("_copies", F.lit(1)))).alias("_copy")
     return joined.select(*returns.columns, *attached, copies).drop("_copy")
 
