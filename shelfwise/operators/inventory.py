@@ -209,10 +209,10 @@ def daily_stock_grid(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end:
     return _explode_days(segments, start, end, observed)
 
 
-def stockout_days(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
-    """Per pair, the days of [start, end] whose interpolated stock is exactly zero.
+def empty_spans(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """Runs of days in [start, end] on which a pair's interpolated stock is exactly zero: ``first_day`` and ``days``.
 
-    Computed from the intervals between counts without building the daily grid: stock
+    Taken from the intervals between counts without building the daily grid: stock
     is never negative, so an interval from a zero count is zero throughout if the next
     count is zero (or there is none), and zero only on its first day otherwise.
     """
@@ -220,6 +220,11 @@ def stockout_days(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt
     length = F.when(F.col("_d1").isNull(), F.datediff(F.lit(end), F.col("_d0")) + 1).when(
         F.col("_v1") == 0, F.datediff(F.col("_d1"), F.col("_d0"))
     ).otherwise(F.lit(1))
-    return segments.groupBy(*PAIR).agg(
-        F.sum(length).cast("int").alias("zero_days"), F.min("_d0").alias("first_zero_date")
+    return segments.select(*PAIR, F.col("_d0").alias("first_day"), length.alias("days"))
+
+
+def stockout_days(cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """Per pair, the days of [start, end] whose interpolated stock is exactly zero."""
+    return empty_spans(cleaned_stock, start, end).groupBy(*PAIR).agg(
+        F.sum("days").cast("int").alias("zero_days"), F.min("first_day").alias("first_zero_date")
     )

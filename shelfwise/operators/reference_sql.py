@@ -585,3 +585,107 @@ SELECT l.store_id, l.product_id, l.stock_on_hand, to_store_id, to_store_units, 3
 FROM latest l LEFT JOIN best USING (product_id)
 WHERE l.stock_on_hand > 0 AND NOT EXISTS (SELECT 1 FROM units u WHERE u.store_id = l.store_id AND u.product_id = l.product_id)
 """
+
+LOST_SALES_OUT_OF_STOCK = _CTE.replace("FROM sale_records", f"FROM ({MERGE_SALE_BATCHES})") + """
+, sold AS (SELECT store_id, product_id, sale_date, sum(net_sales) AS r FROM clean WHERE year(sale_date) = 2022 GROUP BY ALL),
+out AS (
+    SELECT i.store_id, i.product_id, count(*) AS out_days FROM interpolated i
+    WHERE i.stock_on_hand = 0 AND NOT EXISTS (
+        SELECT 1 FROM sold s WHERE s.store_id = i.store_id AND s.product_id = i.product_id AND s.sale_date = i.date)
+    GROUP BY ALL
+),
+total AS (SELECT store_id, product_id, sum(r) AS r FROM sold GROUP BY ALL)
+SELECT o.store_id, o.product_id, out_days, coalesce(t.r / (365 - out_days), 0) AS usual_daily_sales,
+       out_days * coalesce(t.r / (365 - out_days), 0) AS lost_sales
+FROM out o LEFT JOIN total t USING (store_id, product_id)
+"""
+
+PLAN_REPLENISHMENT = _CTE.replace("FROM sale_records", f"FROM ({MERGE_SALE_BATCHES})") + f"""
+, latest AS ({LATEST_STOCK_PER_PAIR}),
+sold AS (
+    SELECT c.store_id, c.product_id, l.count_date, l.stock_on_hand, sum(c.quantity) AS units_sold,
+           coalesce(sum(c.quantity) FILTER (c.sale_date > l.count_date), 0) AS since
+    FROM clean c JOIN stores s ON s.store_id = c.store_id AND s.closed_on IS NULL
+    LEFT JOIN latest l ON l.store_id = c.store_id AND l.product_id = c.product_id
+    WHERE c.product_id IS NOT NULL GROUP BY ALL
+),
+expected AS (SELECT *, CASE WHEN stock_on_hand - since < 0.000001 THEN 0 ELSE stock_on_hand - since END AS expected_stock FROM sold)
+SELECT store_id, product_id, units_sold, count_date, expected_stock, 365 * expected_stock / units_sold AS days_of_stock,
+       CASE WHEN 28 * units_sold / 365 - expected_stock < 0.000001 THEN 0 ELSE 28 * units_sold / 365 - expected_stock END AS order_units
+FROM expected
+"""
+
+LINK_ORPHAN_RETURNS = _CTE + f"""
+, merged AS ({MERGE_RETURN_BATCHES}),
+asked AS (
+    SELECT m.* FROM merged m JOIN ({ORPHAN_RETURNS}) o USING (return_id) WHERE m.return_quantity > 0 AND NOT isnan(m.return_quantity)
+),
+ranked AS (
+    SELECT a.return_id, a.product_id, a.return_date, c.sale_id AS likely_sale_id, c.sale_date,
+           coalesce(abs(a.refund_amount - a.return_quantity * c.unit_price * (1 - c.discount)) <= 0.00500001, FALSE) AND NOT isnan(a.refund_amount) AS fits
+    FROM asked a LEFT JOIN clean c
+      ON c.product_id = a.product_id AND c.sale_id IS NOT NULL AND c.sale_date <= a.return_date AND c.quantity >= a.return_quantity
+)
+SELECT return_id, product_id, return_date, likely_sale_id, sale_date,
+       CASE WHEN likely_sale_id IS NULL THEN NULL WHEN fits THEN 'refund' ELSE 'date' END AS basis
+FROM ranked QUALIFY row_number() OVER (PARTITION BY return_id ORDER BY fits DESC, sale_date DESC, likely_sale_id) = 1
+"""
+
+REFUND_PROVISION = _CTE.replace("FROM sale_records", "FROM (SELECT * FROM sale_records WHERE batch_date <= DATE '2022-12-31')") + f"""
+, merged AS ({MERGE_RETURN_BATCHES.replace("FROM return_records", "FROM return_records WHERE batch_date <= DATE '2022-12-31'")}),
+first_sale AS (
+    SELECT sale_id, sale_date, unit_price FROM clean WHERE sale_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY sale_date, unit_price) = 1
+),
+refunds AS (
+    SELECT month(f.sale_date) AS m,
+           greatest(0, datediff('month', f.sale_date, r.first_batch_date)) AS age,
+           CASE WHEN r.refund_amount IS NULL OR isnan(r.refund_amount) THEN r.return_quantity * f.unit_price ELSE r.refund_amount END AS refund
+    FROM merged r JOIN first_sale f USING (sale_id)
+    WHERE r.return_quantity > 0 AND NOT isnan(r.return_quantity) AND year(f.sale_date) = 2022
+),
+k AS (
+    SELECT m, a, coalesce((SELECT sum(refund) FROM refunds r WHERE r.m = months.m AND r.age <= ages.a), 0) AS k
+    FROM range(1, 13) months(m), range(0, 12) ages(a)
+),
+g AS (
+    SELECT x.a, CASE WHEN sum(x.k) = 0 THEN 1 ELSE sum(y.k) / sum(x.k) END AS g
+    FROM k x JOIN k y ON y.m = x.m AND y.a = x.a + 1 WHERE x.m <= 11 - x.a GROUP BY x.a
+),
+e AS (
+    SELECT m, k AS known, k * coalesce((SELECT product(g) FROM g WHERE g.a BETWEEN 12 - k.m AND 10), 1) AS expected FROM k WHERE a = 12 - m
+)
+SELECT make_date(2022, m::INT, 1) AS month, known AS known_refunds, expected AS expected_refunds,
+       CASE WHEN abs(expected - known) < 0.000001 THEN 0 ELSE expected - known END AS provision FROM e
+"""
+
+
+def _as_of(sql: str, day: str) -> str:
+    """A query over the current tables as they stood on a day."""
+    return re.sub(r"FROM (sale_records|return_records|stock_snapshots)\b", rf"FROM (SELECT * FROM \1 WHERE batch_date <= DATE '{day}')", _over_merged(sql))
+
+
+def compare_reports_sql(earlier: str = "2022-11-30", later: str = "2022-12-31") -> str:
+    """Rows of the report tables that differ between two days: table, keys, main measure, other columns."""
+    tables = (
+        ("daily_net_sales", DAILY_NET_SALES, ("store_id", "sale_date"), "daily_net_sales", ()),
+        ("product_return_rate_top", PRODUCT_RETURN_RATE_TOP, ("product_id",), "total_return_qty", ("total_sales_qty",)),
+        ("slowest_turnover_top", SLOWEST_TURNOVER_TOP, ("store_id", "product_id"), "avg_inventory", ("annual_sales_qty",)),
+        ("promotion_effect", PROMOTION_EFFECT, ("store_id",), "promo_avg_daily_sales", ("non_promo_avg_daily_sales",)),
+        ("abc_classification", ABC_CLASSIFICATION, ("product_id",), "revenue", ("ascii(abc_class)",)),
+    )
+    parts = []
+    for name, sql, keys, value, others in tables:
+        picked = ", ".join(f"coalesce(n.{k}, o.{k}) AS {k}" if k in keys else f"NULL::{t} AS {k}" for k, t in (("store_id", "VARCHAR"), ("product_id", "VARCHAR"), ("sale_date", "DATE")))
+        sides = [f"(SELECT *, TRUE AS here, {value} AS v, [{', '.join(f'coalesce({c}, -1)::DOUBLE' for c in (value, *others))}] AS all_v FROM ({_as_of(sql, day)}))" for day in (earlier, later)]
+        on = " AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in keys)
+        parts.append(f"""
+SELECT '{name}' AS table_name, {picked},
+       CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE 'changed' END AS change, o.v AS old_value, n.v AS new_value
+FROM {sides[0]} o FULL JOIN {sides[1]} n ON {on}
+WHERE o.here IS NULL OR n.here IS NULL
+   OR len(list_filter(list_zip(o.all_v, n.all_v), lambda p: abs(p[1] - p[2]) > 0.000000001 * greatest(abs(p[1]), abs(p[2])))) > 0""")
+    return " UNION ALL ".join(parts)
+
+
+COMPARE_REPORTS = compare_reports_sql()

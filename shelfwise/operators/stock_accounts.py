@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import month_start, not_null_keys
-from shelfwise.operators.inventory import DAYS_PER_YEAR, PAIR, latest_stock_per_pair, month_end_stock
+from shelfwise.operators.inventory import DAYS_PER_YEAR, PAIR, YEAR_END, YEAR_START, empty_spans, latest_stock_per_pair, month_end_stock
 from shelfwise.operators.sales_metrics import store_product_units
 
 ROUNDING = 0.000001
@@ -94,3 +96,46 @@ def relocate_unsold_stock(cleaned_sales: DataFrame, cleaned_stock: DataFrame, st
     return idle.join(best, "product_id", "left").select(
         *PAIR, "stock_on_hand", "to_store_id", "to_store_units", (DAYS_PER_YEAR * F.col("stock_on_hand") / F.col("to_store_units")).alias("days_to_sell")
     )
+
+
+def lost_sales(cleaned_sales: DataFrame, cleaned_stock: DataFrame, start: dt.date = YEAR_START, end: dt.date = YEAR_END) -> DataFrame:
+    """Revenue that each store and product lost on days of [start, end] with an empty shelf.
+
+    ``cleaned_sales`` should hold each line once. A day is out if the interpolated stock is exactly zero
+    and nothing was sold, since a sale shows that goods were there. Each such day counts with the
+    pair's mean revenue over its other days. Days with sales are matched to the runs of empty
+    days, of which a pair has fewer than counts; no daily grid is built.
+    """
+    empty = empty_spans(cleaned_stock, start, end)
+    sold = cleaned_sales.where(not_null_keys(*PAIR) & F.col("sale_date").between(F.lit(start), F.lit(end)))
+    daily = sold.groupBy(*PAIR, "sale_date").agg(F.sum("net_sales").alias("revenue"))
+    inside = (F.col("sale_date") >= F.col("first_day")) & (F.col("sale_date") < F.date_add("first_day", F.col("days")))
+    spans = empty.select(*[F.col(c).alias(f"_{c}") for c in PAIR], "first_day", "days")
+    same = (F.col("store_id") == F.col("_store_id")) & (F.col("product_id") == F.col("_product_id"))
+    revenue = daily.join(spans, same & inside, "left").groupBy(*PAIR).agg(F.sum("revenue").alias("revenue"), F.count("first_day").alias("sold_days"))
+    out_days = F.col("zero_days") - F.coalesce("sold_days", F.lit(0))
+    out = empty.groupBy(*PAIR).agg(F.sum("days").alias("zero_days")).join(revenue, PAIR, "left").withColumn("out_days", out_days).where("out_days > 0")
+    usual = F.coalesce(F.try_divide("revenue", F.lit((end - start).days + 1) - F.col("out_days")), F.lit(0.0))
+    return out.select(*PAIR, "out_days", usual.alias("usual_daily_sales"), (F.col("out_days") * usual).alias("lost_sales"))
+
+
+def _at_least_zero(value: Column) -> Column:
+    return F.when(value < ROUNDING, 0.0).otherwise(value)
+
+
+def replenishment(cleaned_sales: DataFrame, cleaned_stock: DataFrame, stores: DataFrame, days: int = 28) -> DataFrame:
+    """What each open store should order of every product it sells, to last for ``days`` days.
+
+    ``cleaned_sales`` should hold each line once. Expected stock is the last count less what was sold
+    after its day. Without a count it is unknown, and so is the order: the product must be counted first.
+    """
+    is_open = stores.where("closed_on is null").select("store_id").distinct()
+    daily = cleaned_sales.where(not_null_keys(*PAIR)).groupBy(*PAIR, "sale_date").agg(F.sum("quantity").alias("units"))
+    since = F.coalesce(F.sum(F.when(F.col("sale_date") > F.col("count_date"), F.col("units"))), F.lit(0.0))
+    pairs = daily.join(is_open, "store_id").join(latest_stock_per_pair(cleaned_stock), PAIR, "left").groupBy(*PAIR, "count_date", "stock_on_hand")
+    pairs = pairs.agg(F.sum("units").alias("units_sold"), since.alias("since"))
+    pairs = pairs.withColumn("expected_stock", _at_least_zero(F.col("stock_on_hand") - F.col("since")))
+    return pairs.select(
+        *PAIR, "units_sold", "count_date", "expected_stock", (DAYS_PER_YEAR * F.col("expected_stock") / F.col("units_sold")).alias("days_of_stock"),
+        _at_least_zero(days * F.col("units_sold") / DAYS_PER_YEAR - F.col("expected_stock")).alias("order_units"),
+    )

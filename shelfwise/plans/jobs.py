@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import two_decimals_text
-from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, returns_metrics, sales_metrics, stock_accounts
-from shelfwise.plans import batches, refresh, report
+from shelfwise.operators import approx, cleaning, inventory, merging, modeling, quality, refunds, returns_metrics, sales_metrics, stock_accounts
+from shelfwise.plans import batches, orders, refresh, report
 from shelfwise.runtime import job_folder
 from shelfwise.sources import uploads
 from shelfwise.sources.tables import RETURNS, SALES, STOCK, STORES, UPLOADS, read_table
@@ -199,6 +199,14 @@ def over_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns_metrics.over_returned_sales(read_table(spark, data_dir, SALES), read_table(spark, data_dir, RETURNS))
 
 
+def link_orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds.link_orphan_returns(read_table(spark, data_dir, SALES), _sales(spark, data_dir), read_table(spark, data_dir, RETURNS))
+
+
+def refund_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refunds.refund_provision(_sales(spark, data_dir), read_table(spark, data_dir, RETURNS))
+
+
 # Stock
 
 
@@ -262,6 +270,10 @@ def relocate_unsold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_accounts.relocate_unsold_stock(_sales(spark, data_dir), _stock(spark, data_dir), read_table(spark, data_dir, STORES))
 
 
+def lost_sales_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_accounts.lost_sales(_merged_sales(spark, data_dir), _stock(spark, data_dir))
+
+
 # Raw upload files
 
 
@@ -416,6 +428,16 @@ def refresh_current_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_report(spark, *[read_table(spark, data_dir, t) for t in (SALES, RETURNS, STOCK)], folder)
 
 
+def compare_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "compare_reports", data_dir)
+    return refresh.compare_reports(spark, *[read_table(spark, data_dir, t) for t in (SALES, RETURNS, STOCK)], folder)
+
+
+def plan_replenishment(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "plan_replenishment", data_dir)
+    return orders.plan_replenishment(spark, _merged_sales(spark, data_dir), _stock(spark, data_dir), read_table(spark, data_dir, STORES), folder)
+
+
 def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "ingest_and_report", data_dir)
     split = batches.stored_rows(uploads.split_lines(_lines(spark, data_dir)), f"{folder}/_lines")

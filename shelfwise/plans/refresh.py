@@ -9,19 +9,24 @@ batch is skipped or counted twice, and readers never see tables of two runs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merging
-from shelfwise.plans.batches import merge_buckets
+from shelfwise.plans.batches import merge_buckets, stored_rows
 from shelfwise.plans.report import REPORT_PREFIX, REPORT_TABLES, clean_and_report, delete_own
 from shelfwise.sources.snapshots import Commit, Snapshots, write_table
 
 #: The column whose sum stands for each report table in the summary.
 TOTALS = dict(zip(REPORT_TABLES, ("daily_net_sales", "total_return_qty", "avg_inventory", "promo_avg_daily_sales", "revenue")))
 
+#: The columns that tell the rows of a report table apart, where it has them.
+ROW_KEYS = {"store_id": "string", "product_id": "string", "sale_date": "date"}
+SAME_NUMBER = 1e-9
+
 
 def current_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The current tables ``sales``, ``returns`` and ``stock`` and the report tables, all of one run."""
@@ -74,3 +79,45 @@ def refresh_report(
     delete_own(spark, f"{run}/work")
     upto = pending[-1].isoformat() if pending else last.facts.get("last_batch")
     return summary(spark, store.commit(last, tables, {"last_batch": upto, "run_date": day.isoformat()}))
+
+
+def report_as_of(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, day: dt.date, work: str) -> dict[str, DataFrame]:
+    """The report tables as a refresh on ``day`` would have made them; cleaned sales are written under ``work``."""
+    rules = ((sales, merging.sale_merge()), (returns, merging.return_merge()), (stock, merging.stock_merge()))
+    known = [rule.to_current(rule.to_state(df.where(F.col("batch_date") <= F.lit(day)))) for df, rule in rules]
+    return clean_and_report(spark, *known, work)
+
+
+def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of one report table that were added, removed or changed, with its main measure before and after."""
+    keys = [c for c in ROW_KEYS if c in old.columns]
+    sides = [df.select(F.struct(*[F.col(c) for c in df.columns]).alias(side), *[F.col(c).alias(f"{side}_{c}") for c in keys]) for df, side in ((old, "old"), (new, "new"))]
+    same_key = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in keys])
+
+    def same(column: str, kind: str):
+        a, b = F.col("old")[column], F.col("new")[column]
+        close = F.abs(a - b) <= SAME_NUMBER * F.least(F.abs(a), F.abs(b)) if kind == "double" else F.lit(False)
+        return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+    alike = reduce(lambda a, b: a & b, [same(c, kind) for c, kind in old.dtypes if c not in keys])
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~alike, "changed")
+    pick = [F.coalesce(f"new_{c}", f"old_{c}").alias(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in ROW_KEYS.items()]
+    values = [F.col(side)[TOTALS[name]].cast("double").alias(f"{side}_value") for side in ("old", "new")]
+    joined = sides[0].join(sides[1], same_key, "full")
+    return joined.select(F.lit(name).alias("table_name"), *pick, change.alias("change"), *values).where("change is not null")
+
+
+def compare_reports(
+    spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, folder: str,
+    earlier: dt.date = dt.date(2022, 11, 30), later: dt.date = dt.date(2022, 12, 31),
+) -> DataFrame:
+    """Every row of the five report tables that differs between what was known on two dates.
+
+    Explains why published figures moved: late, re-sent and corrected lines change past days. The
+    result is written under ``folder``; the cleaned tables of both dates are deleted again.
+    """
+    work = f"{folder}/_work/{uuid.uuid4().hex}"
+    old, new = (report_as_of(spark, sales, returns, stock, day, f"{work}/{side}") for side, day in (("old", earlier), ("new", later)))
+    found = stored_rows(reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name]) for name in REPORT_TABLES]), f"{folder}/changes")
+    delete_own(spark, work)
+    return found

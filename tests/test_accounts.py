@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, merging, returns_metrics, sales_metrics, stock_accounts
-from shelfwise.plans import jobs
+from shelfwise.operators import cleaning, merging, refunds, returns_metrics, sales_metrics, stock_accounts
+from shelfwise.plans import jobs, orders, refresh
 from shelfwise.sources import uploads
 
 D = dt.date.fromisoformat
@@ -103,6 +103,48 @@ def test_split_and_resent_returns_add_up(spark):
     assert [tuple(r) for r in returns_metrics.over_returned_sales(sold, back).collect()] == [("a", 3.0, 4.0, 1.0, 2)]
 
 
+def test_an_empty_shelf_loses_the_usual_revenue(spark):
+    """Empty from 11 to 20 January, but for a sale on the 15th, and on one day in March."""
+    sold = sales(spark, ("a", "S1", "P1", "2022-01-05", 1, 355, 0, None, "2022-01-05"), ("b", "S1", "P1", "2022-01-15", 1, 355, 0, None, "2022-01-15"))
+    counts = stock(spark, ("S1", "P1", "2022-01-11", 0), ("S1", "P1", "2022-01-20", 0), ("S1", "P1", "2022-01-21", 5), ("S1", "P1", "2022-03-01", 0), ("S1", "P1", "2022-03-02", 1),
+                   ("S2", "P1", "2022-12-31", 0), ("S3", "P1", "2022-12-31", 3))
+    found = stock_accounts.lost_sales(cleaning.clean_sales(sold), counts).orderBy("store_id").collect()
+    assert [tuple(r) for r in found] == [("S1", "P1", 10, 2.0, 20.0), ("S2", "P1", 1, 0.0, 0.0)]
+
+
+def test_an_orphan_return_names_a_sale_with_its_refund_first(spark):
+    sold = sales(spark, ("c", "S1", "P1", "2022-01-05", 2, 10, 0.5, None, "2022-01-05"), ("b", "S1", "P1", "2022-01-05", 3, 10, 0.5, None, "2022-01-05"),
+                 ("a", "S1", "P1", "2022-01-05", 1, 10, 0.5, None, "2022-01-05"), ("d", "S1", "P1", "2022-01-08", 9, 20, 0, None, "2022-01-08"),
+                 ("e", "S1", "P1", "2022-02-08", 9, 20, 0, None, "2022-02-08"), (None, "S1", "P1", "2022-01-09", 9, 5, 0, None, "2022-01-09"))
+    back = returns(spark, (1, None, "2022-02-01", 2, 10.0, "2022-02-01"), (2, "gone", "2022-02-01", 2, None, "2022-02-01"), (3, None, "2022-02-01", 10, 1.0, "2022-02-01"),
+                   (4, "a", "2022-02-01", 1, 5.0, "2022-02-01"), (5, None, "2022-01-06", 1, 5.004, "2022-02-01"), (5, None, "2022-01-06", 1, 5.004, "2022-02-03"))
+    found = refunds.link_orphan_returns(sold, cleaning.clean_sales(sold), back).orderBy("return_id").collect()
+    assert [(r.return_id, r.likely_sale_id, r.basis) for r in found] == [(1, "b", "refund"), (2, "d", "date"), (3, None, None), (5, "a", "refund")]
+
+
+def test_order_lists_are_replaced_as_a_whole(spark, scratch):
+    stores = spark.createDataFrame([("S1", None), ("S2", None), ("S3", D("2022-06-01"))], "store_id string, closed_on date")
+    cleaned = cleaning.clean_sales(sales(spark, *[(s, s, "P1", "2022-01-10", 365, 1, 0, None, "2022-01-10") for s in ("S1", "S2", "S3")]))
+    full, low = (stock(spark, ("S1", "P1", "2022-01-10", n), ("S2", "P1", "2022-01-05", 370)) for n in (50, 8))
+    for counts, listed in ((low, [("S1", 20.0), ("S2", 23.0)]), (full, [("S2", 23.0)])):
+        plan = orders.plan_replenishment(spark, cleaned, counts, stores, scratch)
+        assert sorted(r.store_id for r in plan.collect()) == ["S1", "S2"]
+        written = spark.read.parquet(f"{scratch}/{orders.ORDER_LISTS}")
+        assert sorted((r.store_id, r.order_units) for r in written.collect()) == listed
+
+
+def test_comparing_reports_is_symmetric(spark, odd_dir, scratch):
+    tables = [spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("sale_records", "return_records", "stock_snapshots")]
+    early, late = D("2022-11-30"), D("2022-12-31")
+    assert refresh.compare_reports(spark, *tables, scratch, late, late).count() == 0
+    there, back = (refresh.compare_reports(spark, *tables, scratch, *days).toPandas().astype(object) for days in ((early, late), (late, early)))
+    swap = {"added": "removed", "removed": "added", "changed": "changed"}
+    keys = ["table_name", "store_id", "product_id", "sale_date"]
+    def rows(df, change, old, new):
+        return sorted(map(str, zip(*[df[k] for k in keys], df["change"].map(change), df[old], df[new])))
+    assert rows(there, lambda c: c, "old_value", "new_value") == rows(back, swap.get, "new_value", "old_value") != []
+
+
 def test_recovered_dates_keep_the_rest_of_the_line(spark):
     """Made-up upload files: one that shows day first, one without a sign, one that contradicts itself."""
     header = '"sale_id",store_id,product_id,sale_date,quantity,unit_price,discount,note'

@@ -71,6 +71,11 @@ CASES = {
     "refund_leakage": ref.REFUND_LEAKAGE,
     "relocate_unsold_stock": ref.RELOCATE_UNSOLD_STOCK,
     "over_returned_sales": ref.OVER_RETURNED_SALES,
+    "lost_sales_out_of_stock": ref.LOST_SALES_OUT_OF_STOCK,
+    "plan_replenishment": ref.PLAN_REPLENISHMENT,
+    "link_orphan_returns": ref.LINK_ORPHAN_RETURNS,
+    "refund_provision": ref.REFUND_PROVISION,
+    "compare_reports": ref.COMPARE_REPORTS,
 }
 
 
