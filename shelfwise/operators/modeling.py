@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import not_null_keys
@@ -269,6 +269,35 @@ def demand_forecast(cleaned_sales: DataFrame, horizon: int = 28, as_of: dt.date
     return future.select("store_id", "product_id", "forecast_date", (lines * F.col("units")).alias("forecast_units"))
 
 
+def backtest_forecast(sales: DataFrame, as_of: dt.date, days: int = 28, history: int = 308, bulk: float = 50.0) -> DataFrame:
+    """Units forecast per store and product for the ``days`` after ``as_of``, beside those really sold.
+
+    ``sales`` are cleaned lines, each once with the first ``batch_date`` it came in, over at least
+    ``history`` days before ``as_of``. The forecast sees only lines dated and uploaded by
+    ``as_of``; every pair with such a line gets a row. The pair's number of lines to expect is its
+    mean over ``history``, less a third: that is about the median of a count, which errs least,
+    and 0 where most periods have no sale. A line counts as the product's mean quantity, in which
+    lines above ``bulk`` units have that size. ``last_units`` are the units known of
+    the ``days`` up to ``as_of``, the forecast that expects no change.
+    """
+    age = F.datediff(F.lit(as_of), "sale_date")
+    known = (age >= 0) & (F.col("batch_date") <= F.lit(as_of))
+    recent = known & (age < history)
+
+    def units(of: Column, quantity: Column = F.col("quantity")) -> Column:
+        return F.coalesce(F.sum(F.when(of, quantity)), F.lit(0.0))
+
+    pairs = sales.where(not_null_keys("store_id", "product_id") & F.col("sale_date").isNotNull()).groupBy("store_id", "product_id").agg(
+        F.count_if(known).alias("known"), F.count_if(recent).alias("lines"), units(recent, F.least("quantity", F.lit(bulk))).alias("units"),
+        units(age.between(-days, -1)).alias("actual_units"), units(known & (age < days)).alias("last_units"),
+    ).where("known > 0")
+    # A product has one row for each store here, so its window stays small.
+    product = Window.partitionBy("product_id")
+    quantity = F.coalesce(F.try_divide(F.sum("units").over(product), F.sum("lines").over(product)), F.lit(0.0))
+    lines = F.greatest(F.lit(0.0), F.col("lines") * days / history - 1 / 3)
+    return pairs.select("store_id", "product_id", (lines * quantity).alias("forecast_units"), "actual_units", "last_units")
+
+
 # Stock-count anomalies
 
 

@@ -523,6 +523,21 @@ MONTH_CLOSE_RESTATEMENT = _over_merged(_CTE) + """
 SELECT *, late_net_sales / nullif(closed_net_sales, 0) * 100 AS restated_pct FROM sums
 """
 
+BACKTEST_DEMAND_FORECAST = _over_merged(_CTE) + """
+, pairs AS (
+    SELECT store_id, product_id,
+           count(*) FILTER (batch_date <= DATE '2022-11-30' AND sale_date BETWEEN DATE '2022-01-27' AND DATE '2022-11-30') AS lines,
+           sum(least(quantity, 50)) FILTER (batch_date <= DATE '2022-11-30' AND sale_date BETWEEN DATE '2022-01-27' AND DATE '2022-11-30') AS units,
+           coalesce(sum(quantity) FILTER (sale_date BETWEEN DATE '2022-12-01' AND DATE '2022-12-28'), 0) AS actual_units,
+           coalesce(sum(quantity) FILTER (batch_date <= DATE '2022-11-30' AND sale_date BETWEEN DATE '2022-11-03' AND DATE '2022-11-30'), 0) AS last_units
+    FROM clean WHERE store_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+    HAVING count(*) FILTER (batch_date <= DATE '2022-11-30' AND sale_date <= DATE '2022-11-30') > 0
+)
+SELECT store_id, product_id,
+       greatest(0, lines / 11 - 1.0 / 3) * coalesce(sum(units) OVER p / nullif(sum(lines) OVER p, 0), 0) AS forecast_units, actual_units, last_units
+FROM pairs WINDOW p AS (PARTITION BY product_id)
+"""
+
 STOCK_ROLL_FORWARD = _CTE.replace("FROM sale_records", f"FROM ({MERGE_SALE_BATCHES})") + """
 , counts AS (
     SELECT store_id, product_id, date, max_by(stock_on_hand, batch_date) AS stock FROM stock GROUP BY ALL

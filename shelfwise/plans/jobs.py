@@ -8,6 +8,8 @@ them under the session's checkpoint folder (see :mod:`shelfwise.runtime`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -472,5 +474,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.demand_forecast(_sales(spark, data_dir))
 
 
+def backtest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast for the four weeks after November 2022, set against what was sold then."""
+    return modeling.backtest_forecast(_merged_sales(spark, data_dir), dt.date(2022, 11, 30))
+
+
 def stock_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.stock_count_anomalies(_sales(spark, data_dir), _stock(spark, data_dir))

@@ -65,6 +65,7 @@ CASES = {
     "store_week_over_week_sales": ref.STORE_WEEK_OVER_WEEK_SALES,
     "refresh_current_report": ref.REFRESH_CURRENT_REPORT,
     "month_end_stock_value": ref.MONTH_END_STOCK_VALUE,
+    "backtest_demand_forecast": ref.BACKTEST_DEMAND_FORECAST,
     "month_close_restatement": ref.MONTH_CLOSE_RESTATEMENT,
     "stock_roll_forward": ref.STOCK_ROLL_FORWARD,
     "promotion_lift_by_code": ref.PROMOTION_LIFT_BY_CODE,

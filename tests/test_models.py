@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import modeling
+from shelfwise.operators import cleaning, merging, modeling
 from shelfwise.operators import reference_sql as ref
 from shelfwise.plans import jobs
+from shelfwise.sources.tables import read_table
 
 from .compare import assert_same_rows, duckdb_result
 
@@ -102,6 +103,22 @@ def test_forecast_beats_naive_on_held_out_weeks(spark, small_dir):
         assert err[0] < err[1] and err[0] < err[2]
 
 
+def test_backtest_beats_the_last_weeks_and_sees_only_known_lines(spark, small_dir):
+    sales = cleaning.clean_sales(merging.merged_sales(read_table(spark, small_dir, "sale_records")))
+    cut = F.lit(dt.date(2022, 11, 30))
+    unknown = (F.col("sale_date") > cut) | (F.col("batch_date") > cut)
+    changed = sales.withColumn("quantity", F.when(unknown, F.col("quantity") * 7 + 1).otherwise(F.col("quantity")))
+    found, other = (
+        modeling.backtest_forecast(lines, dt.date(2022, 11, 30)).toPandas().set_index(["store_id", "product_id"]).sort_index()
+        for lines in (sales, changed)
+    )
+    assert len(found) >= 1000 and found["forecast_units"].min() >= 0
+    assert np.allclose(found["forecast_units"], other["forecast_units"]) and np.allclose(found["last_units"], other["last_units"])
+    assert not np.allclose(found["actual_units"], other["actual_units"])
+    errors = {c: (found[c] - found["actual_units"]).abs().clip(upper=50).sum() for c in ("forecast_units", "last_units")}
+    assert errors["forecast_units"] <= 0.82 * errors["last_units"]
+
+
 def test_planted_stock_anomaly(spark):
     # made-up counts: a steady pair that loses 40 units once without sales
     D = dt.date(2022, 1, 1)
