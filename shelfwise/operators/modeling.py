@@ -19,6 +19,7 @@ from shelfwise.operators.ranking import running_totals
 from shelfwise.runtime import checkpoint_root
 from shelfwise.operators.returns_metrics import product_return_rates
 from shelfwise.operators.sales_metrics import revenue_by_product
+from shelfwise.sources.storage import stored_rows
 
 # Price elasticity
 
@@ -136,7 +137,11 @@ RETURN_FEATURES = ["f_product_id", "f_store_id", "f_price", "f_qty", "f_discount
 
 
 def return_features(cleaned_sales: DataFrame, imputed_returns: DataFrame, train_before: dt.date, smoothing: float = 20.0) -> DataFrame:
-    """Each sale line with an id, its ``label`` and :data:`RETURN_FEATURES`, none of which depends on its own label."""
+    """Each sale line with an id, its ``label`` and :data:`RETURN_FEATURES`, none of which depends on its own label.
+
+    The lines are shuffled once, by sale id, and stored with their labels, since training reads
+    them many times. The rates have one row for each product or store and are broadcast.
+    """
     returned = imputed_returns.where(not_null_keys("sale_id")).select(F.col("sale_id").alias("_rid")).distinct()
     lines = cleaned_sales.where(not_null_keys("sale_id"))
     labeled = lines.join(returned.hint("merge"), lines["sale_id"] == returned["_rid"], "left").select(
@@ -144,20 +149,19 @@ def return_features(cleaned_sales: DataFrame, imputed_returns: DataFrame, train_
         F.col("_rid").isNotNull().cast("double").alias("label"),
         (F.col("sale_date") < F.lit(train_before)).alias("_train"),
     )
-    prior, scored = 0.02, labeled
-    for key in ("product_id", "store_id"):
-        train = labeled.where("_train")
-        stats = train.groupBy(F.col(key).alias("_key")).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    keys = ("product_id", "store_id")
+    for key in keys:
         # Lines that share an id share its label, so all of them stay out of each other's rates.
-        shared = labeled.groupBy(F.col("sale_id").alias("_id"), F.col(key).alias("_id_key")).agg(
-            F.count_if("_train").alias("_own"), F.count(F.lit(1)).alias("_lines")
-        ).where("_lines > 1")
-        scored = scored.join(stats, scored[key].eqNullSafe(stats["_key"]), "left")
-        scored = scored.join(shared, (F.col("sale_id") == F.col("_id")) & F.col(key).eqNullSafe(F.col("_id_key")), "left")
-        own = F.coalesce(F.col("_own"), F.col("_train").cast("int"), F.lit(0))
+        labeled = labeled.withColumn(f"_own_{key}", F.count_if("_train").over(Window.partitionBy("sale_id", key)).cast("int"))
+    labeled = stored_rows(labeled, f"{checkpoint_root(cleaned_sales.sparkSession)}/shelfwise/return_features")
+    prior, scored = 0.02, labeled
+    for key in keys:
+        stats = labeled.where("_train").groupBy(F.col(key).alias("_key")).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+        scored = scored.join(F.broadcast(stats), scored[key].eqNullSafe(stats["_key"]), "left")
+        own = F.col(f"_own_{key}")
         pos = F.coalesce(F.col("_pos"), F.lit(0.0)) - own * F.col("label")
         n = F.coalesce(F.col("_n"), F.lit(0)) - own
-        scored = scored.withColumn(f"f_{key}", _logit((pos + prior * smoothing) / (n + smoothing))).drop(*stats.columns, *shared.columns)
+        scored = scored.withColumn(f"f_{key}", _logit((pos + prior * smoothing) / (n + smoothing))).drop(*stats.columns, f"_own_{key}")
     return scored.withColumn("f_price", F.log1p("unit_price")).withColumn("f_qty", F.log1p("quantity")).withColumn(
         "f_discount", F.col("discount")
     )

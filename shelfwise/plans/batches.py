@@ -21,6 +21,7 @@ from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.sales_metrics import daily_net_sales
 from shelfwise.sources import storage, uploads
 from shelfwise.sources.snapshots import Snapshots, Table, write_table
+from shelfwise.sources.storage import stored_rows
 
 
 def merge_buckets(
@@ -116,13 +117,6 @@ def add_sale_batches(
     return spark.read.parquet(table)
 
 
-def stored_rows(df: DataFrame, folder: str) -> DataFrame:
-    """The rows written to a new folder under ``folder`` and read back, for use in several tables."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def load_kind(spark: SparkSession, lines: DataFrame, kind: uploads.Kind, folder: str) -> DataFrame:
     """Write the typed rows of one kind of upload file to ``<folder>/<kind>`` and its rejected
     lines, with their reasons, to ``<folder>/quarantine``. A rerun replaces both. Returns the

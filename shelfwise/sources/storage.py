@@ -1,11 +1,12 @@
 """Small file operations on the cluster's file system (local, HDFS, object stores),
-through the Hadoop FileSystem API of the session, for commit markers and listings."""
+through the Hadoop FileSystem API of the session, for commit markers and listings, and tables
+that are stored for several uses."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,3 +65,10 @@ def put_in_place(spark: SparkSession, made: str, path: str) -> None:
         if replaced:
             fs.rename(aside, target)
         raise OSError(f"could not move {made} to {path}")
+
+
+def stored_rows(df: DataFrame, folder: str) -> DataFrame:
+    """The rows written to a new folder under ``folder`` and read back, for use in several tables."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
