@@ -17,3 +17,7 @@ def test_features_for_training_and_scoring_shuffle_no_lines_again(spark, small_d
     plan = plan_of(rows)
     assert "SortMergeJoin" not in plan and "hashpartitioning(sale_id" not in plan
     assert "return_records" not in plan
+
+
+def test_batch_defects_are_counted_after_the_shuffle(spark, small_dir):
+    assert "REPARTITION_BY_COL" in plan_of(jobs.data_quality_summary(spark, small_dir))
