@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import measure, not_null_keys
 from shelfwise.operators.cleaning import sales_linked_to_returns, valid_returns
 from shelfwise.operators.inventory import YEAR_END
-from shelfwise.operators.merging import current_returns, return_batch_state
+from shelfwise.operators.merging import current_returns
 
 #: Half a cent, with room for floating-point error.
 REFUND_TOLERANCE = 0.00500001
@@ -40,7 +40,7 @@ def link_orphan_returns(sales: DataFrame, cleaned_sales: DataFrame, returns: Dat
     prices, not with its sales.
     """
     known = sales.where(not_null_keys("sale_id")).select("sale_id").distinct()
-    orphans = valid_returns(current_returns(return_batch_state(returns))).join(known.hint("merge"), "sale_id", "left_anti")
+    orphans = valid_returns(current_returns(returns)).join(known.hint("merge"), "sale_id", "left_anti")
     orphans = orphans.select("return_id", "product_id", "return_date", "return_quantity", measure("refund_amount").alias("refund"))
     asked = ["product_id", "return_date", "return_quantity", "refund"]
     cases = orphans.select(*asked).distinct()
@@ -63,7 +63,7 @@ def refund_provision(cleaned_sales: DataFrame, returns: DataFrame, closing: dt.d
     they grew from one age in months to the next is taken from all months old enough, and carries the
     younger ones forward (chain ladder). After the grouping by month and age, 144 cells are left.
     """
-    merged = valid_returns(current_returns(return_batch_state(returns.where(F.col("batch_date") <= F.lit(closing)))))
+    merged = valid_returns(current_returns(returns.where(F.col("batch_date") <= F.lit(closing))))
     merged = merged.where("sale_id is not null")
     linked = sales_linked_to_returns(cleaned_sales.where((F.col("batch_date") <= F.lit(closing)) & F.col("sale_id").isNotNull()), merged)
     first = linked.groupBy("sale_id").agg(F.min(F.struct("sale_date", "unit_price")).alias("sale"))

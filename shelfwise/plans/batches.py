@@ -29,10 +29,11 @@ def merge_buckets(
 ) -> dict[str, Table]:
     """Merge upload batches into the tables ``state`` and ``current`` of ``last``, bucket by bucket.
 
-    The state holds a row for each line and batch, the current table one for each line. A batch
-    that was merged before is replaced. Only buckets that hold rows of the incoming batches, now
-    or before, are read and written anew, under ``path``; a table of batch dates for each bucket
-    tells which. Buckets and dates are bounded by the calendar and the number of buckets.
+    Both tables hold a row for each line. That of the state has the line's current values and
+    what each batch says of it, so the current table is read off the state without another
+    shuffle. A batch that was merged before is replaced. Only buckets that hold rows of the incoming
+    batches, now or before, are read and written anew, under ``path``; a table of batch dates for each
+    bucket tells which. Buckets and dates are bounded by the calendar and the number of buckets.
     """
     bucketed = incoming.withColumn("bucket", rule.bucket.cast("string"))
     arriving = bucketed.groupBy("bucket").agg(F.collect_set(F.col("batch_date").cast("string")).alias("dates")).collect()
@@ -41,24 +42,34 @@ def merge_buckets(
     if state is not None:
         held = {r["bucket"]: set(r["dates"]) for r in last["batches"].read(spark).collect()}
     touched = {r["bucket"] for r in arriving} | {b for b, known in held.items() if known & set(dates)}
-    rows = rule.to_state(incoming)
+    within = ["bucket", "part"]
+    # States were once kept with a row for each line and batch; such a state is written anew as a whole.
+    flat = state is not None and "batches" not in state.read(spark).columns
+    if flat:
+        touched |= set(state.buckets)
     if state is not None and touched & set(state.buckets):
-        kept = state.read(spark, touched).where(F.col("batch_date").isNull() | ~F.col("batch_date").cast("string").isin(dates))
-        rows = rows.unionByName(kept)
+        kept = state.read(spark, touched)
+        if not flat:
+            kept = kept.select(*rule.key, F.inline("batches"))
+        kept = kept.where(F.col("batch_date").isNull() | ~F.col("batch_date").cast("string").isin(dates))
+        rows = rule.dealt(rule.to_state(incoming).unionByName(kept))
+    else:
+        rows = rule.to_state(rule.dealt(incoming), within)
     for b in touched:
         held[b] = held.get(b, set()) - set(dates)
     for r in arriving:
         held[r["bucket"]] |= set(r["dates"])
 
     def write(df: DataFrame, name: str) -> Table:
-        named = df.withColumn("bucket", rule.bucket.cast("string"))
-        named.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{name}")
+        df.write.partitionBy("bucket").parquet(f"{path}/{name}")
         before = last[name].buckets if name in last else {}
         written = {n.removeprefix("bucket="): f"{path}/{name}/{n}" for n in storage.list_names(spark, f"{path}/{name}") if n.startswith("bucket=")}
-        return Table(df.schema.json(), {b: p for b, p in before.items() if b not in touched} | written)
+        return Table(df.drop("bucket").schema.json(), {b: p for b, p in before.items() if b not in touched} | written)
 
-    state = write(rows, "state")
-    current = write(rule.to_current(state.read(spark, touched)), "current")
+    said = F.collect_list(F.struct(*[c for c in rows.columns if c not in (*within, *rule.key)])).alias("batches")
+    state = write(rows.groupBy(*within, *rule.key).agg(F.struct(*rule.current).alias("current"), said).drop("part"), "state")
+    lines = state.read(spark, touched)
+    current = write(lines.select(*rule.key, "current.*", rule.bucket.cast("string").alias("bucket")), "current")
     known = spark.createDataFrame([(b, sorted(d)) for b, d in held.items()], "bucket string, dates array<string>")
     return {"state": state, "current": current, "batches": write_table(known.coalesce(1), f"{path}/batches")}
 

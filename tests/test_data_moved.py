@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfwise.operators import modeling
-from shelfwise.plans import jobs
+from shelfwise.operators import merging, modeling
+from shelfwise.plans import batches, jobs, refresh
+from shelfwise.sources.snapshots import Snapshots
+from shelfwise.sources.tables import RETURNS, SALES, STOCK, read_table
 
 
 def plan_of(df) -> str:
@@ -21,3 +23,10 @@ def test_features_for_training_and_scoring_shuffle_no_lines_again(spark, small_d
 
 def test_batch_defects_are_counted_after_the_shuffle(spark, small_dir):
     assert "REPARTITION_BY_COL" in plan_of(jobs.data_quality_summary(spark, small_dir))
+
+
+def test_merge_state_has_a_row_for_each_line(spark, small_dir, scratch):
+    sales = read_table(spark, small_dir, SALES)
+    current = batches.merge_batches(spark, sales, scratch, merging.sale_merge())
+    state = Snapshots(spark, scratch).latest().tables["state"].read(spark)
+    assert state.count() == current.count() < merging.sale_merge().to_state(sales).count()
