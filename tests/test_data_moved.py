@@ -30,3 +30,7 @@ def test_merge_state_has_a_row_for_each_line(spark, small_dir, scratch):
     current = batches.merge_batches(spark, sales, scratch, merging.sale_merge())
     state = Snapshots(spark, scratch).latest().tables["state"].read(spark)
     assert state.count() == current.count() < merging.sale_merge().to_state(sales).count()
+
+
+def test_lines_of_an_id_are_compared_after_the_shuffle(spark, small_dir):
+    assert "REPARTITION_BY_COL" in plan_of(jobs.reused_sale_ids(spark, small_dir))
