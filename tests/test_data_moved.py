@@ -34,3 +34,7 @@ def test_merge_state_has_a_row_for_each_line(spark, small_dir, scratch):
 
 def test_lines_of_an_id_are_compared_after_the_shuffle(spark, small_dir):
     assert "REPARTITION_BY_COL" in plan_of(jobs.reused_sale_ids(spark, small_dir))
+
+
+def test_orphans_are_found_without_collecting_all_sale_ids(spark, small_dir):
+    assert "Aggregate(keys=[sale_id" not in plan_of(jobs.orphan_returns(spark, small_dir))
