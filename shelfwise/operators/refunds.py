@@ -11,6 +11,7 @@ from shelfwise.functions.columns import measure, not_null_keys
 from shelfwise.operators.cleaning import sales_linked_to_returns, valid_returns
 from shelfwise.operators.inventory import YEAR_END
 from shelfwise.operators.merging import current_returns
+from shelfwise.operators.quality import together
 
 #: Half a cent, with room for floating-point error.
 REFUND_TOLERANCE = 0.00500001
@@ -24,7 +25,7 @@ def _offers(cleaned_sales: DataFrame) -> DataFrame:
     that none beats are kept. However many lines a product sells, few are left of each day.
     """
     price = ["product_id", "sale_date", "unit_price", "discount"]
-    lines = cleaned_sales.where(not_null_keys("sale_id", "product_id")).groupBy(*price, "quantity").agg(F.min("sale_id").alias("likely_sale_id"))
+    lines = together(cleaned_sales.where(not_null_keys("sale_id", "product_id")), ["product_id", "sale_date"]).groupBy(*price, "quantity").agg(F.min("sale_id").alias("likely_sale_id"))
     larger = Window.partitionBy(*price).orderBy(F.desc("quantity")).rowsBetween(Window.unboundedPreceding, -1)
     best = F.min("likely_sale_id").over(larger)
     return lines.withColumn("_best", best).where(F.col("_best").isNull() | (F.col("likely_sale_id") < F.col("_best"))).drop("_best")
@@ -39,7 +40,7 @@ def link_orphan_returns(sales: DataFrame, cleaned_sales: DataFrame, returns: Dat
     same are looked up once, so the pairs compared per product grow with the calendar and its
     prices, not with its sales.
     """
-    known = sales.where(not_null_keys("sale_id")).select("sale_id").distinct()
+    known = sales.where(not_null_keys("sale_id")).select("sale_id")
     orphans = valid_returns(current_returns(returns)).join(known.hint("merge"), "sale_id", "left_anti")
     orphans = orphans.select("return_id", "product_id", "return_date", "return_quantity", measure("refund_amount").alias("refund"))
     asked = ["product_id", "return_date", "return_quantity", "refund"]

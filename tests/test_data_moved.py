@@ -38,3 +38,8 @@ def test_lines_of_an_id_are_compared_after_the_shuffle(spark, small_dir):
 
 def test_orphans_are_found_without_collecting_all_sale_ids(spark, small_dir):
     assert "Aggregate(keys=[sale_id" not in plan_of(jobs.orphan_returns(spark, small_dir))
+
+
+def test_offers_are_grouped_after_the_shuffle(spark, small_dir):
+    plan = plan_of(jobs.link_orphan_returns(spark, small_dir))
+    assert "REPARTITION_BY_COL" in plan and "Aggregate(keys=[sale_id" not in plan
