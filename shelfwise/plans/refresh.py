@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import merging
+from shelfwise.operators import cleaning, merging
 from shelfwise.plans.batches import merge_buckets, stored_rows
-from shelfwise.plans.report import REPORT_PREFIX, REPORT_TABLES, clean_and_report, delete_own
+from shelfwise.plans.report import REPORT_PREFIX, REPORT_TABLES, clean_and_report, delete_own, report_of
 from shelfwise.sources.snapshots import Commit, Snapshots, write_table
 
 #: The column whose sum stands for each report table in the summary.
@@ -81,11 +81,16 @@ def refresh_report(
     return summary(spark, store.commit(last, tables, {"last_batch": upto, "run_date": day.isoformat()}))
 
 
-def report_as_of(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, day: dt.date, work: str) -> dict[str, DataFrame]:
-    """The report tables as a refresh on ``day`` would have made them; cleaned sales are written under ``work``."""
-    rules = ((sales, merging.sale_merge()), (returns, merging.return_merge()), (stock, merging.stock_merge()))
-    known = [rule.to_current(rule.to_state(df.where(F.col("batch_date") <= F.lit(day)))) for df, rule in rules]
-    return clean_and_report(spark, *known, work)
+def report_as_of(lines: DataFrame, linked: DataFrame, returns: DataFrame, stock: DataFrame, day: dt.date) -> dict[str, DataFrame]:
+    """The report tables as a refresh on ``day`` would have made them.
+
+    ``lines`` are cleaned sales, each once with the first ``batch_date`` it came in: those known on
+    ``day`` came by then, whatever was uploaded later. ``linked`` are those that returns name.
+    Returns and stock are as landed.
+    """
+    known = F.col("batch_date") <= F.lit(day)
+    merged = [rule.to_current(rule.to_state(df.where(known))) for df, rule in ((returns, merging.return_merge()), (stock, merging.stock_merge()))]
+    return report_of(lines.where(known), *merged, linked.where(known))
 
 
 def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -114,10 +119,15 @@ def compare_reports(
     """Every row of the five report tables that differs between what was known on two dates.
 
     Explains why published figures moved: late, re-sent and corrected lines change past days. The
-    result is written under ``folder``; the cleaned tables of both dates are deleted again.
+    result is written under ``folder``. Sales are merged and cleaned once for both dates, and deleted again.
     """
     work = f"{folder}/_work/{uuid.uuid4().hex}"
-    old, new = (report_as_of(spark, sales, returns, stock, day, f"{work}/{side}") for side, day in (("old", earlier), ("new", later)))
+    uploaded = sales.where(F.col("batch_date") <= F.lit(max(earlier, later)))
+    lines = stored_rows(cleaning.clean_sales(merging.merged_sales(uploaded)), work)
+    named = returns.select(F.col("sale_id").alias("named")).distinct()
+    by_id = lines.select("sale_id", "sale_date", "quantity", "unit_price", "batch_date")
+    linked = stored_rows(by_id.join(named, F.col("sale_id").eqNullSafe(F.col("named")), "left_semi"), work)
+    old, new = (report_as_of(lines, linked, returns, stock, day) for day in (earlier, later))
     found = stored_rows(reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name]) for name in REPORT_TABLES]), f"{folder}/changes")
     delete_own(spark, work)
     return found

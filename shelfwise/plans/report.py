@@ -113,16 +113,22 @@ def publish_bundle(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def clean_and_report(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, work: str) -> dict[str, DataFrame]:
-    """The five report metrics over landed or merged tables; the cleaned sales are written under ``work``."""
-    cleaned = cleaning.clean_sales(sales)
-    cleaned.write.parquet(f"{work}/sales")
-    cleaned = spark.read.schema(cleaned.schema).parquet(f"{work}/sales")
+def report_of(cleaned: DataFrame, returns: DataFrame, stock: DataFrame, linked: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five report metrics over cleaned sales and landed or merged returns and stock.
+
+    ``linked`` may hold the cleaned sales that any of the returns name, if they are known.
+    """
     valid = cleaning.valid_returns(returns)
-    returned = cleaning.capped_return_totals(cleaning.sales_linked_to_returns(cleaned, valid), valid)
+    linked = cleaning.sales_linked_to_returns(cleaned, valid) if linked is None else linked
+    returned = cleaning.capped_return_totals(linked, valid)
     return report_tables(cleaned, returned, cleaning.clean_stock(stock))
 
 
+def clean_and_report(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The five report metrics over landed or merged tables; the cleaned sales are written under ``work``."""
+    return report_of(storage.stored_rows(cleaning.clean_sales(sales), f"{work}/sales"), returns, stock)
+
+
 def run_report(
     spark: SparkSession,
     sales: DataFrame,

@@ -43,3 +43,10 @@ def test_orphans_are_found_without_collecting_all_sale_ids(spark, small_dir):
 def test_offers_are_grouped_after_the_shuffle(spark, small_dir):
     plan = plan_of(jobs.link_orphan_returns(spark, small_dir))
     assert "REPARTITION_BY_COL" in plan and "Aggregate(keys=[sale_id" not in plan
+
+
+def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeypatch):
+    merged, calls = merging.merged_sales, []
+    monkeypatch.setattr(merging, "merged_sales", lambda sales: calls.append(1) or merged(sales))
+    refresh.compare_reports(spark, *[read_table(spark, odd_dir, name) for name in (SALES, RETURNS, STOCK)], scratch)
+    assert len(calls) == 1
