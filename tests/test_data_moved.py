@@ -49,6 +49,10 @@ def test_known_lines_are_grouped_after_one_shuffle(spark, small_dir):
     assert "REPARTITION_BY_COL" in plan_of(jobs.month_close_restatement(spark, small_dir))
 
 
+def test_backtest_merges_lines_after_one_shuffle(spark, small_dir):
+    assert "REPARTITION_BY_COL" in plan_of(jobs.backtest_demand_forecast(spark, small_dir))
+
+
 def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeypatch):
     merged, calls = merging.merged_sales, []
     monkeypatch.setattr(merging, "merged_sales", lambda sales: calls.append(1) or merged(sales))
