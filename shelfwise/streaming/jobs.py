@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from shelfwise.operators.cleaning import clean_sales, valid_returns
 from shelfwise.operators.sales_metrics import daily_net_sales, late_sales_by_batch
-from shelfwise.streaming.versioned import EpochTable
+from shelfwise.streaming.versioned import EpochLog, EpochTable
 
 STOCK_KEY = ["store_id", "product_id", "date"]
 LATE_SCHEMA = StructType([
@@ -41,6 +41,18 @@ ALERT_SCHEMA = StructType([
     StructField("date", DateType()),
     StructField("alert_batch_date", DateType()),
 ])
+FACT_SCHEMA = StructType([
+    StructField("sale_id", StringType()),
+    StructField("sale_date", DateType()),
+    StructField("return_id", LongType()),
+    StructField("return_date", DateType()),
+])
+ANOMALY_SCHEMA = StructType([
+    StructField("return_id", LongType()),
+    StructField("sale_id", StringType()),
+    StructField("sale_date", DateType()),
+    StructField("return_date", DateType()),
+])
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -115,28 +127,44 @@ def late_sales_table(spark: SparkSession, state: str) -> DataFrame:
 def start_return_anomalies(
     sales: DataFrame, returns: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Alerts for returns dated before their sale, from two streams.
+    """Alerts for returns dated before their sale, from two streams, whichever side arrives first.
 
-    Each side is reduced to distinct (id, date) facts before the stream-stream join, so
-    re-sent or repeated rows on either side cannot repeat an alert; the join keeps both
-    sides in its state, so the alert fires whichever side arrives first.
+    The join's state is the id and date of every sale and return so far, as files under
+    ``checkpoint``, so it takes no memory between micro-batches. A micro-batch joins its sales with all
+    returns, and its returns with those earlier sales that are dated late enough to matter: most
+    sales are older than the returns that arrive, and their files are skipped. An alert that was raised
+    before is not raised again. The alerts are read with :func:`return_anomalies_table`.
     """
-    sale_facts = (
-        clean_sales(sales).where(F.col("sale_id").isNotNull()).select("sale_id", "sale_date").dropDuplicates()
-    )
-    return_facts = (
-        valid_returns(returns)
-        .where(F.col("sale_id").isNotNull())
-        .select("return_id", F.col("sale_id").alias("_return_sale_id"), "return_date")
-        .dropDuplicates()
-    )
-    alerts = return_facts.join(
-        sale_facts,
-        (F.col("_return_sale_id") == F.col("sale_id")) & (F.col("return_date") < F.col("sale_date")),
-        "inner",
-    ).select("return_id", "sale_id", "sale_date", "return_date")
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _start(writer, checkpoint, available_now)
+    sale_facts = clean_sales(sales).select("sale_id", "sale_date")
+    return_facts = valid_returns(returns).select("sale_id", "return_id", "return_date")
+    facts = sale_facts.unionByName(return_facts, allowMissingColumns=True).where("sale_id is not null")
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        known = EpochLog(batch.sparkSession, f"{checkpoint}/facts", FACT_SCHEMA)
+        alerts = EpochLog(batch.sparkSession, output, ANOMALY_SCHEMA)
+        if alerts.committed(epoch):
+            return
+        if not known.committed(epoch):
+            known.commit(epoch, batch)
+        *before, added = known.parts()
+        sold = [known.rows(parts).where("sale_date is not null").select("sale_id", "sale_date") for parts in (before, [added])]
+        returned = [
+            known.rows(parts).where("return_date is not null").select("return_id", "sale_id", "return_date")
+            for parts in ([added], [*before, added])
+        ]
+        earliest = returned[0].agg(F.min("return_date")).first()[0]
+        sold[0] = sold[0].where(F.col("sale_date") > F.lit(earliest).cast("date"))
+        found = [r.join(s, "sale_id").where("return_date < sale_date") for r, s in zip(returned, sold)]
+        raised = found[0].unionByName(found[1]).select(*ANOMALY_SCHEMA.names).distinct()
+        same = [raised[c].eqNullSafe(F.col(f"_{c}")) for c in ANOMALY_SCHEMA.names]
+        old = alerts.read().toDF(*[f"_{c}" for c in ANOMALY_SCHEMA.names])
+        alerts.commit(epoch, raised.join(old, same, "left_anti"))
+
+    return _start(facts.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def return_anomalies_table(spark: SparkSession, output: str) -> DataFrame:
+    return EpochLog(spark, output, ANOMALY_SCHEMA).read()
 
 
 def start_stockout_alerts(stock: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
