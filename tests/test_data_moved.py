@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfwise.operators import merging, modeling
+import pytest
+
+from shelfwise.operators import merging, modeling, quality
 from shelfwise.plans import batches, jobs, refresh
 from shelfwise.sources.snapshots import Snapshots
 from shelfwise.sources.tables import RETURNS, SALES, STOCK, read_table
@@ -58,3 +60,9 @@ def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeyp
     monkeypatch.setattr(merging, "merged_sales", lambda sales: calls.append(1) or merged(sales))
     refresh.compare_reports(spark, *[read_table(spark, odd_dir, name) for name in (SALES, RETURNS, STOCK)], scratch)
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.month_close_restatement])
+def test_more_lines_are_grouped_in_more_tasks(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", read_table(spark, small_dir, SALES).count() / 40, raising=False)
+    assert ", 40), REPARTITION_BY_NUM" in plan_of(job(spark, small_dir))
