@@ -62,7 +62,7 @@ def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeyp
     assert len(calls) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.month_close_restatement])
+@pytest.mark.parametrize("job", [jobs.month_close_restatement, jobs.backtest_demand_forecast])
 def test_more_lines_are_grouped_in_more_tasks(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(quality, "LINES_PER_TASK", read_table(spark, small_dir, SALES).count() / 40, raising=False)
     assert ", 40), REPARTITION_BY_NUM" in plan_of(job(spark, small_dir))
