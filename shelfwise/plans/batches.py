@@ -36,7 +36,10 @@ def merge_buckets(
     bucket tells which. Buckets and dates are bounded by the calendar and the number of buckets.
     """
     bucketed = incoming.withColumn("bucket", rule.bucket.cast("string"))
-    arriving = bucketed.groupBy("bucket").agg(F.collect_set(F.col("batch_date").cast("string")).alias("dates")).collect()
+    arriving = bucketed.groupBy("bucket").agg(
+        F.collect_set(F.col("batch_date").cast("string")).alias("dates"), F.count(F.lit(1)).alias("lines")
+    ).collect()
+    lines = sum(r["lines"] for r in arriving)
     dates = sorted({d for r in arriving for d in r["dates"]})
     state, held = last.get("state"), {}
     if state is not None:
@@ -49,12 +52,13 @@ def merge_buckets(
         touched |= set(state.buckets)
     if state is not None and touched & set(state.buckets):
         kept = state.read(spark, touched)
+        lines += kept.count()
         if not flat:
             kept = kept.select(*rule.key, F.inline("batches"))
         kept = kept.where(F.col("batch_date").isNull() | ~F.col("batch_date").cast("string").isin(dates))
-        rows = rule.dealt(rule.to_state(incoming).unionByName(kept))
+        rows = rule.dealt(rule.to_state(incoming).unionByName(kept), lines)
     else:
-        rows = rule.to_state(rule.dealt(incoming), within)
+        rows = rule.to_state(rule.dealt(incoming, lines), within)
     for b in touched:
         held[b] = held.get(b, set()) - set(dates)
     for r in arriving:
@@ -68,8 +72,8 @@ def merge_buckets(
 
     said = F.collect_list(F.struct(*[c for c in rows.columns if c not in (*within, *rule.key)])).alias("batches")
     state = write(rows.groupBy(*within, *rule.key).agg(F.struct(*rule.current).alias("current"), said).drop("part"), "state")
-    lines = state.read(spark, touched)
-    current = write(lines.select(*rule.key, "current.*", rule.bucket.cast("string").alias("bucket")), "current")
+    merged = state.read(spark, touched)
+    current = write(merged.select(*rule.key, "current.*", rule.bucket.cast("string").alias("bucket")), "current")
     known = spark.createDataFrame([(b, sorted(d)) for b, d in held.items()], "bucket string, dates array<string>")
     return {"state": state, "current": current, "batches": write_table(known.coalesce(1), f"{path}/batches")}
 

@@ -66,3 +66,19 @@ def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeyp
 def test_more_lines_are_grouped_in_more_tasks(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(quality, "LINES_PER_TASK", read_table(spark, small_dir, SALES).count() / 40, raising=False)
     assert ", 40), REPARTITION_BY_NUM" in plan_of(job(spark, small_dir))
+
+
+def test_more_lines_are_merged_in_more_tasks(spark, odd_dir, scratch, monkeypatch):
+    sales, tasks, shuffled = read_table(spark, odd_dir, SALES), [], merging.Merge.dealt
+
+    def dealt(*given):
+        rows = shuffled(*given)
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(merging.Merge, "dealt", dealt)
+    monkeypatch.setattr(quality, "LINES_PER_TASK", sales.count() / 40, raising=False)
+    for _ in range(2):
+        merged = batches.merge_batches(spark, sales, scratch, merging.sale_merge())
+    assert tasks[0] == 40 and tasks[1] > 40
+    assert merged.count() == merging.merged_sales(sales).count()
