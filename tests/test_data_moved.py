@@ -68,6 +68,12 @@ def test_more_lines_are_grouped_in_more_tasks(spark, small_dir, monkeypatch, job
     assert ", 40), REPARTITION_BY_NUM" in plan_of(job(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [jobs.month_close_restatement, jobs.backtest_demand_forecast])
+def test_lines_are_written_to_their_tasks_without_holding_them(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", read_table(spark, small_dir, SALES).count() / 1000)
+    assert ", 200), REPARTITION_BY_NUM" in plan_of(job(spark, small_dir))
+
+
 def test_more_lines_are_merged_in_more_tasks(spark, odd_dir, scratch, monkeypatch):
     sales, tasks, shuffled = read_table(spark, odd_dir, SALES), [], merging.Merge.dealt
 
