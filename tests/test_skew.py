@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning
+from shelfwise.operators import cleaning, returns_metrics
 
 
 def test_null_id_pairs_spread_over_tasks(spark):
@@ -36,3 +36,26 @@ def test_null_id_pairs_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(per_task) >= 4
     assert max(r["count"] for r in per_task) <= 0.5 * 100 * 1000
+
+
+def test_early_return_pairs_of_one_id_are_expanded_by_many_tasks(spark):
+    # made-up rows: lines without a sale id on 60 days, and returns dated before all of them
+    first = dt.date(2022, 3, 1)
+    sales = spark.createDataFrame(
+        [(None, first + dt.timedelta(days=i), 1.0, 2.0) for i in range(60)],
+        "sale_id string, sale_date date, quantity double, unit_price double",
+    )
+    returns = spark.createDataFrame(
+        [(i, None, first - dt.timedelta(days=1)) for i in range(20)], "return_id bigint, sale_id string, return_date date"
+    )
+    pairs = returns_metrics.return_date_anomaly_pairs(sales, returns)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 20 * 60 * 60
+    assert len(per_task) >= 8 and max(per_task) <= sum(per_task) / 4
+
+
+def test_sales_are_not_sorted_to_find_the_returned_ones(spark):
+    sales = spark.createDataFrame([("TX1", dt.date(2022, 3, 1), 1.0, 2.0)], "sale_id string, sale_date date, quantity double, unit_price double")
+    linked = cleaning.sales_linked_to_returns(sales, sales.select("sale_id"))
+    assert "ShuffledHashJoin" in linked._jdf.queryExecution().executedPlan().toString()
+    assert linked.count() == 1
