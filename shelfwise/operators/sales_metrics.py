refresh_current_report: sum the sales once for the report's tables

Symptom: a refresh read the sale lines about a dozen times, six of them for the five report tables.
Evidence: on 0.7 million sale lines it read 8,590,006 rows and took 137 CPU seconds, with 46.6 MB shuffled (local event log, one run).
Fix: new batches are counted once for their dates and buckets, sums by day and by product are made in one pass, and the stored current table is not copied again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2694 -> 2625 s, shuffle 5.09 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 4.94 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 14414 -> 12502 s, shuffle 34.67 -> 33.79 GB, spill 43.98 -> 43.82 GB, read 40.39 -> 27.81 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 2697 -> 2697 MB; with hot keys, at 1 GB of input CPU 2911 -> 2567 s, shuffle 5.01 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.84 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -18,6 +18,30 @@ from shelfwise.operators.ranking import running_totals
 # Cumulative revenue shares bounding classes A and B.
 ABC_THRESHOLDS = (0.7, 0.9)
 
+#: The keys by which :func:`summed_sales` adds sales up.
+SUM_KEYS = {
+    "day": ("store_id", "sale_date"),
+    "discount": ("store_id", "sale_date", "discount"),
+    "product": ("product_id",),
+}
+
+
+def summed_sales(cleaned_sales: DataFrame, *apart: str) -> DataFrame:
+    """``quantity`` and ``net_sales`` added up by each of :data:`SUM_KEYS`, in one pass over the lines.
+
+    ``summed_by`` names the keys of a row; its other key columns are NULL. ``discount`` is only the
+    sign of the discount. Metrics that add up amounts by these keys give the same for
+    these few rows as for the lines. Lines that differ in the columns ``apart`` are not added together.
+    """
+    columns = ("store_id", "sale_date", "discount", "product_id")
+    sums = cleaned_sales.withColumn("discount", F.signum("discount")).groupingSets(
+        [[*apart, *keys] for keys in SUM_KEYS.values()], *apart, *columns
+    ).agg(F.sum("quantity").alias("quantity"), F.sum("net_sales").alias("net_sales"), F.grouping_id().alias("_left_out"))
+    # The grouping id has a bit for each column, the last one lowest, that is set if the column is left out.
+    ids = {name: int("".join(str(int(c not in keys)) for c in columns), 2) for name, keys in SUM_KEYS.items()}
+    name = F.coalesce(*[F.when(F.col("_left_out") == i, F.lit(name)) for name, i in ids.items()])
+    return sums.select(*apart, *columns, "quantity", "net_sales", name.alias("summed_by"))
+
 
 def daily_net_sales(cleaned_sales: DataFrame) -> DataFrame:
     """Net revenue after discount per store and sale date; days without sales and undated lines get no row."""

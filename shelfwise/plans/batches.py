@@ -11,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merging
@@ -24,8 +24,13 @@ from shelfwise.sources.snapshots import Snapshots, Table, write_table
 from shelfwise.sources.storage import stored_rows
 
 
+def arrivals(incoming: DataFrame, rule: merging.Merge) -> list[Row]:
+    """The number of ``lines`` for each ``bucket`` and ``batch_date``, bounded by the calendar and the number of buckets."""
+    return incoming.groupBy(rule.bucket.cast("string").alias("bucket"), "batch_date").agg(F.count(F.lit(1)).alias("lines")).collect()
+
+
 def merge_buckets(
-    spark: SparkSession, incoming: DataFrame, last: Mapping[str, Table], rule: merging.Merge, path: str
+    spark: SparkSession, incoming: DataFrame, last: Mapping[str, Table], rule: merging.Merge, path: str, arriving: Sequence[Row] | None = None
 ) -> dict[str, Table]:
     """Merge upload batches into the tables ``state`` and ``current`` of ``last``, bucket by bucket.
 
@@ -33,18 +38,18 @@ def merge_buckets(
     what each batch says of it, so the current table is read off the state without another
     shuffle. A batch that was merged before is replaced. Only buckets that hold rows of the incoming
     batches, now or before, are read and written anew, under ``path``; a table of batch dates for each
-    bucket tells which. Buckets and dates are bounded by the calendar and the number of buckets.
+    bucket tells which. ``arriving`` are the :func:`arrivals` of the incoming batches, if they are known.
     """
-    bucketed = incoming.withColumn("bucket", rule.bucket.cast("string"))
-    arriving = bucketed.groupBy("bucket").agg(
-        F.collect_set(F.col("batch_date").cast("string")).alias("dates"), F.count(F.lit(1)).alias("lines")
-    ).collect()
-    lines = sum(r["lines"] for r in arriving)
-    dates = sorted({d for r in arriving for d in r["dates"]})
+    arriving = arrivals(incoming, rule) if arriving is None else arriving
+    lines, brought = sum(r["lines"] for r in arriving), {r["bucket"]: set() for r in arriving}
+    for r in arriving:
+        if r["batch_date"] is not None:
+            brought[r["bucket"]].add(r["batch_date"].isoformat())
+    dates = sorted(set().union(*brought.values()))
     state, held = last.get("state"), {}
     if state is not None:
         held = {r["bucket"]: set(r["dates"]) for r in last["batches"].read(spark).collect()}
-    touched = {r["bucket"] for r in arriving} | {b for b, known in held.items() if known & set(dates)}
+    touched = set(brought) | {b for b, known in held.items() if known & set(dates)}
     within = ["bucket", "part"]
     # States were once kept with a row for each line and batch; such a state is written anew as a whole.
     flat = state is not None and "batches" not in state.read(spark).columns
@@ -60,9 +65,7 @@ def merge_buckets(
     else:
         rows = rule.to_state(rule.dealt(incoming, lines), within)
     for b in touched:
-        held[b] = held.get(b, set()) - set(dates)
-    for r in arriving:
-        held[r["bucket"]] |= set(r["dates"])
+        held[b] = held.get(b, set()) - set(dates) | brought.get(b, set())
 
     def write(df: DataFrame, name: str) -> Table:
         df.write.partitionBy("bucket").parquet(f"{path}/{name}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, merging
-from shelfwise.plans.batches import merge_buckets, stored_rows
+from shelfwise.plans.batches import arrivals, merge_buckets, stored_rows
 from shelfwise.plans.report import REPORT_PREFIX, REPORT_TABLES, clean_and_report, delete_own, report_of
 from shelfwise.sources.snapshots import Commit, Snapshots, write_table
 
@@ -60,9 +60,9 @@ def refresh_report(
     last = store.latest()
     landed = {"sales": (sales, merging.sale_merge()), "returns": (returns, merging.return_merge()), "stock": (stock, merging.stock_merge())}
     since = F.lit(last.facts.get("last_batch")).cast("date")
-    dates = reduce(DataFrame.union, [df.select("batch_date") for df, _ in landed.values()]).where("batch_date is not null")
-    # One date per upload: bounded by the calendar.
-    pending = sorted(r[0] for r in dates.where(since.isNull() | (F.col("batch_date") > since)).distinct().collect())[:max_batches]
+    new = F.col("batch_date").isNotNull() & (since.isNull() | (F.col("batch_date") > since))
+    arriving = {name: arrivals(df.where(new), rule) for name, (df, rule) in landed.items()}
+    pending = sorted({r["batch_date"] for rows in arriving.values() for r in rows})[:max_batches]
     if last.tables and not pending and last.facts["run_date"] == day.isoformat():
         return summary(spark, last)
 
@@ -71,10 +71,10 @@ def refresh_report(
         if pending or f"{name}.current" not in tables:
             added = df.where(F.col("batch_date").between(pending[0], pending[-1]) if pending else F.lit(False))
             known = {part: tables[f"{name}.{part}"] for part in ("state", "current", "batches") if f"{name}.{part}" in tables}
-            merged = merge_buckets(spark, added, known, rule, f"{run}/{name}")
+            merged = merge_buckets(spark, added, known, rule, f"{run}/{name}", [r for r in arriving[name] if r["batch_date"] <= pending[-1]])
             tables |= {f"{name}.{part}": table for part, table in merged.items()}
     current = [tables[f"{name}.current"].read(spark) for name in landed]
-    made, published = clean_and_report(spark, *current, f"{run}/work"), store.run_folder(f"{REPORT_PREFIX}_{day:%Y%m%d}")
+    made, published = clean_and_report(spark, *current, f"{run}/work", stored=True), store.run_folder(f"{REPORT_PREFIX}_{day:%Y%m%d}")
     tables |= {name: write_table(df, f"{published}/{name}") for name, df in made.items()}
     delete_own(spark, f"{run}/work")
     upto = pending[-1].isoformat() if pending else last.facts.get("last_batch")

@@ -6,8 +6,9 @@ from the data. All tables are first written to a staging folder of the run; only
 every table is complete is the whole folder moved into place, and an earlier bundle of the
 same day aside. So a bundle is always from one run, wherever a run is stopped.
 
-The cleaned sales are written once and read back by the metrics, which cuts the
-lineage and keeps an executor loss from recomputing the cleaning.
+The cleaned sales are written once and read back, which cuts the lineage and keeps an
+executor loss from recomputing the cleaning. Most metrics start from sums of them, which are
+made in one pass and written as well.
 """
 
 from __future__ import annotations
@@ -64,16 +65,21 @@ def cleaned_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def report_tables(cleaned: DataFrame, capped: DataFrame, stock: DataFrame) -> dict[str, DataFrame]:
-    """The five report metrics over cleaned tables; ``capped`` may hold totals of capped returns."""
-    rates = returns_metrics.product_return_rates(cleaned, capped)
+def report_tables(cleaned: DataFrame, capped: DataFrame, stock: DataFrame, sums: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five report metrics over cleaned tables; ``capped`` may hold totals of capped returns.
+
+    With ``sums`` of the cleaned sales (see :func:`sales_metrics.summed_sales`), only the turnover reads
+    the lines: by store and product, they hardly get fewer.
+    """
+    sales = {name: cleaned if sums is None else sums.where(F.col("summed_by") == name) for name in sales_metrics.SUM_KEYS}
+    rates = returns_metrics.product_return_rates(sales["product"], capped)
     turnover = inventory.inventory_turnover(cleaned, stock)
     return {
-        "daily_net_sales": sales_metrics.daily_net_sales(cleaned),
+        "daily_net_sales": sales_metrics.daily_net_sales(sales["day"]),
         "product_return_rate_top": returns_metrics.top_return_rates(rates, TOP_RETURN_RATES),
         "slowest_turnover_top": inventory.slowest_turnover(turnover, TOP_SLOW_MOVERS),
-        "promotion_effect": sales_metrics.promotion_effect(cleaned, "store_id"),
-        "abc_classification": sales_metrics.abc_classification(cleaned),
+        "promotion_effect": sales_metrics.promotion_effect(sales["discount"], "store_id"),
+        "abc_classification": sales_metrics.abc_classification(sales["product"]),
     }
 
 
@@ -113,20 +119,32 @@ def publish_bundle(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def report_of(cleaned: DataFrame, returns: DataFrame, stock: DataFrame, linked: DataFrame | None = None) -> dict[str, DataFrame]:
+def report_of(
+    cleaned: DataFrame, returns: DataFrame, stock: DataFrame, linked: DataFrame | None = None, sums: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The five report metrics over cleaned sales and landed or merged returns and stock.
 
-    ``linked`` may hold the cleaned sales that any of the returns name, if they are known.
+    ``linked`` may hold the cleaned sales that any of the returns name, and ``sums`` those of the
+    cleaned sales, if they are known.
     """
     valid = cleaning.valid_returns(returns)
     linked = cleaning.sales_linked_to_returns(cleaned, valid) if linked is None else linked
     returned = cleaning.capped_return_totals(linked, valid)
-    return report_tables(cleaned, returned, cleaning.clean_stock(stock))
+    return report_tables(cleaned, returned, cleaning.clean_stock(stock), sums)
 
 
-def clean_and_report(spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, work: str) -> dict[str, DataFrame]:
-    """The five report metrics over landed or merged tables; the cleaned sales are written under ``work``."""
-    return report_of(storage.stored_rows(cleaning.clean_sales(sales), f"{work}/sales"), returns, stock)
+def clean_and_report(
+    spark: SparkSession, sales: DataFrame, returns: DataFrame, stock: DataFrame, work: str, stored: bool = False
+) -> dict[str, DataFrame]:
+    """The five report metrics over landed or merged tables; sums of the cleaned sales are written under ``work``.
+
+    So are the cleaned sales, unless ``sales`` are ``stored`` as a table, which is as quickly cleaned as read.
+    """
+    cleaned = cleaning.clean_sales(sales)
+    if not stored:
+        cleaned = storage.stored_rows(cleaned, f"{work}/sales")
+    sums = storage.stored_rows(sales_metrics.summed_sales(cleaned), f"{work}/sums")
+    return report_of(cleaned, returns, stock, sums=sums)
 
 
 def run_report(

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, merging, refunds, returns_metrics, sales_metrics, stock_accounts
-from shelfwise.plans import jobs, orders, refresh
+from shelfwise.plans import jobs, orders, refresh, report
 from shelfwise.sources import uploads
 
 D = dt.date.fromisoformat
@@ -133,6 +133,21 @@ def test_order_lists_are_replaced_as_a_whole(spark, scratch):
         assert sorted((r.store_id, r.order_units) for r in written.collect()) == listed
 
 
+def test_report_tables_are_the_same_from_sums_as_from_lines(spark):
+    twice = ("a", "S1", "P1", "2022-01-05", 2, 10, 0.5, None, "2022-01-05")
+    sold = cleaning.clean_sales(sales(
+        spark, twice, twice, ("b", "S1", "P1", "2022-01-05", 1, 10, 0, None, "2022-01-05"), ("c", "S1", "P2", "2022-01-06", 1, 10, -0.5, None, "2022-01-06"),
+        (None, None, "P1", "2022-01-05", 4, 1, 0, None, "2022-01-05"), ("d", "S2", None, "2022-01-05", 8, 1, 0.25, None, "2022-01-05"), ("e", "S2", "P2", "2022-01-07", 1, 3, 0, None, "2022-01-07"),
+    ))
+    counts = cleaning.clean_stock(stock(spark, ("S1", "P1", "2022-01-05", 10), ("S2", "P2", "2022-01-05", 0)))
+    back = returns(spark, (1, "a", "2022-01-09", 1, None, "2022-01-09"))
+    for lines in (sold, sold.limit(0)):
+        plain, summed = report.report_tables(lines, back, counts), report.report_tables(lines, back, counts, sales_metrics.summed_sales(lines))
+        for name in report.REPORT_TABLES:
+            assert sorted(map(str, summed[name].collect())) == sorted(map(str, plain[name].collect())), name
+    assert len(plain) == 5
+
+
 def test_comparing_reports_is_symmetric(spark, odd_dir, scratch):
     tables = [spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("sale_records", "return_records", "stock_snapshots")]
     early, late = D("2022-11-30"), D("2022-12-31")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from shelfwise.operators import merging, modeling, quality
-from shelfwise.plans import batches, jobs, refresh
+from shelfwise.plans import batches, jobs, refresh, report
 from shelfwise.sources.snapshots import Snapshots
 from shelfwise.sources.tables import RETURNS, SALES, STOCK, read_table
 
@@ -55,6 +55,11 @@ def test_backtest_merges_lines_after_one_shuffle(spark, small_dir):
     assert "REPARTITION_BY_COL" in plan_of(jobs.backtest_demand_forecast(spark, small_dir))
 
 
+def test_only_returns_and_turnover_read_the_lines_after_they_were_summed(spark, odd_dir, scratch):
+    made = report.clean_and_report(spark, *[read_table(spark, odd_dir, name) for name in (SALES, RETURNS, STOCK)], scratch)
+    assert [name for name, df in made.items() if any(f"{scratch}/sales/" in path for path in df.inputFiles())] == ["product_return_rate_top", "slowest_turnover_top"]
+
+
 def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeypatch):
     merged, calls = merging.merged_sales, []
     monkeypatch.setattr(merging, "merged_sales", lambda sales: calls.append(1) or merged(sales))
