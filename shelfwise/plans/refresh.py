compare_reports: sum the sales once for each of the two reports

Symptom: each of the two reports read the merged sale lines again for every one of its tables.
Evidence: seen in the code, where four of five tables of a report add up the same lines; no figures were measured before the change.
Fix: sums by day and by product are made in one pass for each report, and its tables start from these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2200 -> 2039 s, shuffle 8.25 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 285 -> 436 MB; at 6 GB of input CPU 9988 -> 9673 s, shuffle 58.77 -> 56.89 GB, spill 0.00 -> 0.00 GB, read 38.94 -> 26.80 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2232 -> 1919 s, shuffle 8.12 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 4.33 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 285 -> 436 MB.

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, merging
+from shelfwise.operators import cleaning, merging, sales_metrics
 from shelfwise.plans.batches import arrivals, merge_buckets, stored_rows
 from shelfwise.plans.report import REPORT_PREFIX, REPORT_TABLES, clean_and_report, delete_own, report_of
 from shelfwise.sources.snapshots import Commit, Snapshots, write_table
@@ -81,16 +81,19 @@ def refresh_report(
     return summary(spark, store.commit(last, tables, {"last_batch": upto, "run_date": day.isoformat()}))
 
 
-def report_as_of(lines: DataFrame, linked: DataFrame, returns: DataFrame, stock: DataFrame, day: dt.date) -> dict[str, DataFrame]:
+def report_as_of(
+    lines: DataFrame, linked: DataFrame, returns: DataFrame, stock: DataFrame, day: dt.date, work: str
+) -> dict[str, DataFrame]:
     """The report tables as a refresh on ``day`` would have made them.
 
     ``lines`` are cleaned sales, each once with the first ``batch_date`` it came in: those known on
     ``day`` came by then, whatever was uploaded later. ``linked`` are those that returns name.
-    Returns and stock are as landed.
+    Returns and stock are as landed. Sums of the lines are written under ``work``.
     """
     known = F.col("batch_date") <= F.lit(day)
     merged = [rule.to_current(rule.to_state(df.where(known))) for df, rule in ((returns, merging.return_merge()), (stock, merging.stock_merge()))]
-    return report_of(lines.where(known), *merged, linked.where(known))
+    sums = stored_rows(sales_metrics.summed_sales(lines.where(known)), f"{work}/sums")
+    return report_of(lines.where(known), *merged, linked.where(known), sums)
 
 
 def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def compare_reports(
     named = returns.select(F.col("sale_id").alias("named")).distinct()
     by_id = lines.select("sale_id", "sale_date", "quantity", "unit_price", "batch_date")
     linked = stored_rows(by_id.join(named, F.col("sale_id").eqNullSafe(F.col("named")), "left_semi"), work)
-    old, new = (report_as_of(lines, linked, returns, stock, day) for day in (earlier, later))
+    old, new = (report_as_of(lines, linked, returns, stock, day, work) for day in (earlier, later))
     found = stored_rows(reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name]) for name in REPORT_TABLES]), f"{folder}/changes")
     delete_own(spark, work)
     return found

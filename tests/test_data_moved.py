@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from shelfwise.operators import merging, modeling, quality
+from shelfwise.operators import merging, modeling, quality, sales_metrics
 from shelfwise.plans import batches, jobs, refresh, report
 from shelfwise.sources.snapshots import Snapshots
 from shelfwise.sources.tables import RETURNS, SALES, STOCK, read_table
@@ -67,6 +67,13 @@ def test_sales_are_merged_once_for_both_reports(spark, odd_dir, scratch, monkeyp
     assert len(calls) == 1
 
 
+def test_sales_are_summed_once_for_each_compared_report(spark, odd_dir, scratch, monkeypatch):
+    summed, calls = sales_metrics.summed_sales, []
+    monkeypatch.setattr(sales_metrics, "summed_sales", lambda lines: calls.append(1) or summed(lines))
+    refresh.compare_reports(spark, *[read_table(spark, odd_dir, name) for name in (SALES, RETURNS, STOCK)], scratch)
+    assert len(calls) == 2
+
+
 @pytest.mark.parametrize("job", [jobs.month_close_restatement, jobs.backtest_demand_forecast])
 def test_more_lines_are_grouped_in_more_tasks(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(quality, "LINES_PER_TASK", read_table(spark, small_dir, SALES).count() / 40, raising=False)
